@@ -1,0 +1,14 @@
+"""DuckDB SQL that states what some jobs return, over the tables registered as views.
+
+Each statement is a .sql file beside this module, named for the job it checks.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent
+
+
+def statements() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
