@@ -160,7 +160,9 @@ def retrain_with_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = train_forest(rows, [F.col("row_key")], DEFAULT_SPEC)
     save_fitted_model(trained.model, model_path)
     n_inserts = rows.filter(F.col("src_file").isNull()).count()
-    return _summary(spark, trained, {"n_inserts": n_inserts}).drop("num_trees", "rmse")
+    return _summary(spark, trained, {"n_inserts": n_inserts}).select(
+        "n_rows", "n_inserts", "n_train", "n_test", "num_features", "mse"
+    )
 
 
 def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
