@@ -9,7 +9,10 @@ A value that does not cast becomes NULL; nothing raises. The rules:
 * booleans: case-insensitive t, true, y, yes, 1 / f, false, n, no, 0;
 * dates: yyyy, yyyy-m or yyyy-m-d, optionally followed by a space or 'T' and more.
 
-White space around any value is ignored.
+White space around any value is ignored. Spark's own casts already trim it and implement the
+boolean and date rules, so those are plain try_casts; integers and rates need one pattern test
+each to reject what Spark's casts would accept ('3.7' to int is NULL in Spark, '1.5f' to float is
+1.5).
 """
 
 from __future__ import annotations
@@ -17,9 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-_FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_FLOAT_SPECIAL = r"(?i)^[+-]?(nan|inf|infinity)$"
+_INT_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]*)?\s*$"
+_INT_PART = r"^\s*([+-]?[0-9]+)"
+_FLOAT_TEXT = (
+    r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|(?i:[+-]?(nan|inf|infinity)))\s*$"
+)
 
 
 def strip_space(col: Column) -> Column:
@@ -28,22 +34,19 @@ def strip_space(col: Column) -> Column:
 
 
 def lenient_int(col: Column) -> Column:
-    text = strip_space(col)
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(_INT_TEXT), whole.try_cast("int"))
+    return F.when(col.rlike(_INT_TEXT), F.regexp_extract(col, _INT_PART, 1).try_cast("int"))
 
 
 def lenient_float(col: Column) -> Column:
-    text = strip_space(col)
-    return F.when(text.rlike(_FLOAT_TEXT) | text.rlike(_FLOAT_SPECIAL), text.try_cast("float"))
+    return F.when(col.rlike(_FLOAT_TEXT), col.try_cast("float"))
 
 
 def lenient_boolean(col: Column) -> Column:
-    return strip_space(col).try_cast("boolean")
+    return col.try_cast("boolean")
 
 
 def lenient_date(col: Column) -> Column:
-    return strip_space(col).try_cast("date")
+    return col.try_cast("date")
 
 
 _CASTS = {

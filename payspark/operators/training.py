@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import DEFAULT_SPEC, FeatureSpec
+from ..session import fit_partitions
 from .features import fit_encoders, num_features
 from .split import train_test_split
 
@@ -61,16 +62,24 @@ def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
     """Encode all rows, split them by key, fit the forest on the training part.
 
     The encoders read no label, so fitting them before the split cannot leak it; it also keeps a
-    rare category from breaking evaluation. Only the assembled vectors, labels and subsets are
-    persisted (memory, spilling to disk) because the forest passes over them once per tree level
-    and the evaluation once more. Returns the encoders and forest as one PipelineModel.
+    rare category from breaking evaluation. The assembled vectors are hash-partitioned by key
+    into a width fixed by the session's configuration, so that every core takes part in the
+    fit and the bootstrap samples (drawn per partition) do not depend on how the input files
+    happen to be split. Only vectors, labels and subsets are persisted (memory, spilling to
+    disk): the forest passes over them once per tree level and the evaluation once more.
+    Returns the encoders and forest as one PipelineModel.
     """
     encoders = fit_encoders(training, spec, keep_unseen)
     width = num_features(encoders, spec, keep_unseen)
-    assembled = train_test_split(
-        encoders.transform(training.withColumn("label", F.col(spec.label).cast("double"))),
-        key, weights, split_seed, method=split_method,
-    ).select("features", "label", "subset")
+    keys = [key] if isinstance(key, Column) else list(key)
+    assembled = (
+        train_test_split(
+            encoders.transform(training.withColumn("label", F.col(spec.label).cast("double"))),
+            keys, weights, split_seed, method=split_method,
+        )
+        .repartition(fit_partitions(training.sparkSession), F.xxhash64(*keys))
+        .select("features", "label", "subset")
+    )
     assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         regressor = estimator or forest(num_trees, seed, bootstrap, **params)

@@ -15,7 +15,7 @@ from ..operators.domains import Domains
 from ..operators.quality import annotate_employments, training_rows
 from ..operators.split import employment_key
 from ..operators.training import TrainedModel, train_forest
-from ..session import new_work_dir, read_table
+from ..session import new_work_dir, read_table, spread
 from ..sources.models import save_model
 
 _lock = threading.Lock()
@@ -27,7 +27,7 @@ def domains(spark: SparkSession, tables_dir: str) -> Domains:
 
 
 def raw_employments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "employment_rows")
+    return spread(read_table(spark, tables_dir, "employment_rows"))
 
 
 def usable_rows(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:

@@ -11,13 +11,13 @@ from ..operators import anchors, quality
 from ..operators.features import category_vocabulary, stack_labels
 from ..operators.scoring import as_model_input, score_profiles
 from ..schema import CATEGORICAL_COLUMNS
-from ..session import new_work_dir, read_table
+from ..session import new_work_dir, read_table, spread
 from ..sources.models import load_model as load_saved_model
 from . import context
 
 
 def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "profiles")
+    return spread(read_table(spark, tables_dir, "profiles"))
 
 
 def score_with(spark: SparkSession, tables_dir: str, model: PipelineModel,
