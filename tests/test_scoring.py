@@ -76,8 +76,12 @@ def test_unseen_labels_score_with_the_keeping_model(spark, sf001):
 
 
 def test_scoring_plan_has_no_shuffle_and_no_python(spark, sf001):
+    from payspark.operators.scoring import score_profiles
+    from payspark.session import read_table
+
     trained, _ = context.salary_model(spark, sf001)
-    df = scoring.score_with(spark, sf001, trained.model)
+    df = score_profiles(read_table(spark, sf001, "profiles"), trained.model,
+                        context.domains(spark, sf001))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
