@@ -63,17 +63,22 @@ def profile_dataset(typed: DataFrame, columns=MODEL_COLUMNS) -> DataFrame:
     return typed.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
-def profile_dataset_approx(typed: DataFrame, columns=MODEL_COLUMNS, rsd: float = 0.01,
+def profile_dataset_approx(typed: DataFrame, columns=MODEL_COLUMNS, lg_config_k: int = 14,
                            accuracy: int = 10_000) -> DataFrame:
-    """(column, n_distinct, p50, p90): HyperLogLog++ distinct counts and approximate percentiles.
+    """(column, n_distinct, p50, p90): HyperLogLog distinct counts and approximate percentiles.
 
-    rsd 0.01 keeps the distinct estimate well inside 5%; accuracy 10,000 keeps percentile ranks
-    within 0.01% of the rows. Memory per partition is fixed, whatever the data size.
+    Distinct counts come from mergeable HLL sketches (lgConfigK 14: about 0.8% relative standard
+    error, far inside 5%) over each value's text; percentiles from Spark's quantile summaries
+    with ranks within 1/accuracy of the rows. Each partition keeps one fixed-size sketch per
+    column, however many rows it holds, and only sketches are shuffled.
     """
     aggs = []
     entries = []
     for i, c in enumerate(columns):
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"))
+        aggs.append(
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k))
+            .alias(f"d{i}")
+        )
         if c in _NUMERIC:
             aggs.append(
                 F.percentile_approx(_not_nan(c, typed).cast("double"), [0.5, 0.9], accuracy)
