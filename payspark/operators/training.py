@@ -62,12 +62,14 @@ def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
     """Encode all rows, split them by key, fit the forest on the training part.
 
     The encoders read no label, so fitting them before the split cannot leak it; it also keeps a
-    rare category from breaking evaluation. The assembled vectors are hash-partitioned by key
-    into a width fixed by the session's configuration, so that every core takes part in the
-    fit and the bootstrap samples (drawn per partition) do not depend on how the input files
-    happen to be split. Only vectors, labels and subsets are persisted (memory, spilling to
-    disk): the forest passes over them once per tree level and the evaluation once more.
-    Returns the encoders and forest as one PipelineModel.
+    rare category from breaking evaluation. The assembled vectors are spread round robin over
+    a width fixed by the session's configuration (at least one partition per core), so every
+    core takes part in each pass of the fit even when the input has few splits, and a group of
+    identical copies, however large, is divided evenly instead of landing in one task. Only
+    vectors, labels and subsets are persisted (memory, spilling to disk): the forest passes over
+    them once per tree level and the evaluation once more. The split depends only on key and
+    seed; as in MLlib, bootstrap samples are drawn per partition. Returns the encoders and
+    forest as one PipelineModel.
     """
     encoders = fit_encoders(training, spec, keep_unseen)
     width = num_features(encoders, spec, keep_unseen)
@@ -77,8 +79,8 @@ def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
             encoders.transform(training.withColumn("label", F.col(spec.label).cast("double"))),
             keys, weights, split_seed, method=split_method,
         )
-        .repartition(fit_partitions(training.sparkSession), F.xxhash64(*keys))
         .select("features", "label", "subset")
+        .repartition(fit_partitions(training.sparkSession))
     )
     assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
