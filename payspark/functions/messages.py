@@ -1,4 +1,9 @@
-"""Building the sorted, distinct lists of validation messages that rows carry."""
+"""Building the sorted, distinct lists of validation messages that rows carry.
+
+Lists are concatenations of conditional one-element arrays, sorted with sort_array: every piece
+has generated code, so a projection full of checks stays inside whole-stage code generation
+(higher-order functions such as array_sort with a comparator or array_compact would not).
+"""
 
 from __future__ import annotations
 
@@ -7,18 +12,21 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+def _empty() -> Column:
+    return F.array().cast("array<string>")
+
 
 def message_list(checks: Iterable[tuple[Column, str]]) -> Column:
     """Sorted (by code point), distinct messages whose condition is true; an empty array if none."""
-    parts = [F.when(cond, F.lit(text)) for cond, text in checks]
+    parts = [F.when(cond, F.array(F.lit(text))).otherwise(_empty()) for cond, text in checks]
     if not parts:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*parts))))
+        return _empty()
+    return F.sort_array(F.array_distinct(F.concat(*parts)))
 
 
 def union_messages(*lists: Column) -> Column:
     """Sorted, distinct union of message lists."""
-    return F.array_sort(F.array_distinct(F.flatten(F.array(*lists))))
+    return F.sort_array(F.array_distinct(F.concat(*lists)))
 
 
 def prefixed(messages: Column, prefix: Column) -> Column:
