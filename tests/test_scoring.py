@@ -85,3 +85,19 @@ def test_scoring_plan_has_no_shuffle_and_no_python(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_unseen_labels_all_score_like_no_slot(spark, sf001):
+    trained, _ = context.salary_model(spark, sf001, keep_unseen=True)
+    accepted = scoring.split_rejects(spark, sf001).filter("accepted").select("id", "submitted_at")
+    one = scoring.profiles(spark, sf001).join(accepted.limit(1), ["id", "submitted_at"])
+    # the two country names are made up for the test, so the model has never seen them
+    pair = one.withColumn("country", F.lit("Atlantis")).unionByName(
+        one.withColumn("country", F.lit("Narnia"))
+    )
+    from payspark.operators.scoring import score_profiles
+
+    rates = score_profiles(pair, trained.model, context.domains(spark, sf001), keep_unseen=True)
+    got = rates.select("status", "rate_per_hour").collect()
+    assert [r.status for r in got] == ["scored", "scored"]
+    assert got[0].rate_per_hour == got[1].rate_per_hour
