@@ -10,7 +10,6 @@ from .casting import (
     lenient_date,
     lenient_float,
     lenient_int,
-    strip_space,
 )
 from .messages import message_list, prefixed
 from .salary import monthly_salary
@@ -25,5 +24,4 @@ __all__ = [
     "message_list",
     "monthly_salary",
     "prefixed",
-    "strip_space",
 ]

@@ -28,11 +28,6 @@ _FLOAT_TEXT = (
 )
 
 
-def strip_space(col: Column) -> Column:
-    """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
-
-
 def lenient_int(col: Column) -> Column:
     return F.when(col.rlike(_INT_TEXT), F.regexp_extract(col, _INT_PART, 1).try_cast("int"))
 
