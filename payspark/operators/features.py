@@ -75,6 +75,19 @@ def feature_layout(vocabulary: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     return plain.unionByName(blocks)
 
 
+def fit_indexer(training: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
+                keep_unseen: bool = False) -> PipelineModel:
+    """Only the label indices, in one pass; a one-valued column is allowed here (its one label
+    takes index 0 and, being last, no slot)."""
+    indexer = StringIndexer(
+        inputCols=list(spec.categorical),
+        outputCols=[index_column(c) for c in spec.categorical],
+        stringOrderType="frequencyDesc",
+        handleInvalid="keep" if keep_unseen else "error",
+    ).fit(training)
+    return PipelineModel(stages=[indexer])
+
+
 def fit_encoders(training: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
                  keep_unseen: bool = False) -> PipelineModel:
     """Fit the indexers on all given rows in one pass, then the encoder and assembler.

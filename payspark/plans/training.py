@@ -90,27 +90,23 @@ def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.feature_layout(category_vocabulary(spark, tables_dir))
 
 
-def _encoders(spark, tables_dir):
-    rows = context.usable_rows(spark, tables_dir)
-    return feat.fit_encoders(rows), rows
-
-
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable row's label indices, from the training vocabulary."""
-    encoders, rows = _encoders(spark, tables_dir)
-    return feat.index_categories(encoders, rows)
+    rows = context.usable_rows(spark, tables_dir)
+    return feat.index_categories(feat.fit_indexer(rows), rows)
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each usable row's hot slot per categorical column (NULL for the last-indexed label)."""
-    encoders, rows = _encoders(spark, tables_dir)
-    return feat.one_hot_slots(encoders, rows)
+    """Each usable row's hot slot per categorical column: NULL for the last-indexed label, and
+    for every row of a column that holds a single label (its block is empty)."""
+    rows = context.usable_rows(spark, tables_dir)
+    return feat.one_hot_slots(feat.fit_indexer(rows), rows)
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable row's full feature vector as an array, and its label."""
-    encoders, rows = _encoders(spark, tables_dir)
-    return feat.assemble_features(encoders, rows)
+    rows = context.usable_rows(spark, tables_dir)
+    return feat.assemble_features(feat.fit_encoders(rows), rows)
 
 
 def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payspark.errors import OneValuedColumnError
 from payspark.operators.features import (category_vocabulary, feature_layout, fit_encoders,
-                                         layout_of, one_hot_slots)
+                                         fit_indexer, layout_of, one_hot_slots)
 from payspark.schema import FeatureSpec
 
 SPEC = FeatureSpec(numeric=("n",), flags=(), categorical=("c", "d"), label="y")
@@ -42,3 +42,10 @@ def test_one_valued_column_is_named(spark):
     with pytest.raises(OneValuedColumnError) as err:
         fit_encoders(rows, SPEC)
     assert err.value.columns == ["c", "d"]
+
+
+def test_one_valued_column_has_an_empty_block(spark):
+    rows = _rows(spark, ["a", "b", "a"]).withColumn("d", F.lit("only"))
+    hot = one_hot_slots(fit_indexer(rows, SPEC), rows, SPEC)
+    assert hot.filter(F.col("column") == "d").filter(F.col("hot_slot").isNotNull()).count() == 0
+    assert hot.filter(F.col("column") == "c").filter(F.col("hot_slot").isNotNull()).count() == 2
