@@ -8,6 +8,7 @@ has generated code, so a projection full of checks stays inside whole-stage code
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,16 +18,23 @@ def _empty() -> Column:
 
 
 def message_list(checks: Iterable[tuple[Column, str]]) -> Column:
-    """Sorted (by code point), distinct messages whose condition is true; an empty array if none."""
-    parts = [F.when(cond, F.array(F.lit(text))).otherwise(_empty()) for cond, text in checks]
-    if not parts:
+    """Sorted (by code point), distinct messages whose condition is true; an empty array if none.
+
+    Most rows pass every check, so a plain boolean OR of the conditions decides first and the
+    list is only built for rows that have something to report.
+    """
+    checks = list(checks)
+    if not checks:
         return _empty()
-    return F.sort_array(F.array_distinct(F.concat(*parts)))
+    parts = [F.when(cond, F.array(F.lit(text))).otherwise(_empty()) for cond, text in checks]
+    flagged = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for cond, _ in checks])
+    return F.when(flagged, F.sort_array(F.array_distinct(F.concat(*parts)))).otherwise(_empty())
 
 
 def union_messages(*lists: Column) -> Column:
     """Sorted, distinct union of message lists."""
-    return F.sort_array(F.array_distinct(F.concat(*lists)))
+    empty = reduce(lambda a, b: a & b, [F.size(x) == 0 for x in lists])
+    return F.when(empty, _empty()).otherwise(F.sort_array(F.array_distinct(F.concat(*lists))))
 
 
 def prefixed(messages: Column, prefix: Column) -> Column:
