@@ -66,3 +66,8 @@ def test_insert_ingest_restart(spark, sf001, scratch):
     expected = spark.read.parquet(f"{sf001}/employment_inserts.parquet").distinct()
     assert store.count() == expected.count()
     assert store.exceptAll(expected.select(*store.columns)).count() == 0
+
+
+def test_results_are_empty_before_the_first_batch(spark, scratch):
+    out = read_results(spark, f"{scratch}/nothing-yet")
+    assert out.count() == 0 and out.columns == list(RESULT_COLUMNS)
