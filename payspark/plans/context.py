@@ -22,8 +22,19 @@ _lock = threading.Lock()
 _models: dict = {}
 
 
+_domains: dict = {}
+
+
 def domains(spark: SparkSession, tables_dir: str) -> Domains:
-    return Domains.from_table(read_table(spark, tables_dir, "label_domains"))
+    """The documented label lists of a tables folder, read once per session."""
+    key = _key(spark, tables_dir)
+    with _lock:
+        found = _domains.get(key)
+    if found is None:
+        found = Domains.from_table(read_table(spark, tables_dir, "label_domains"))
+        with _lock:
+            _domains[key] = found
+    return found
 
 
 def raw_employments(spark: SparkSession, tables_dir: str) -> DataFrame:
