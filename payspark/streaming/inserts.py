@@ -12,14 +12,17 @@ from .common import as_stream_path, file_stream, use_rocksdb_state
 
 
 def start_insert_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each distinct event_id to the store.
 
     No watermark: an event is kept however late it arrives, and its id stays in the state so a
     redelivery, even days later or after a restart, is skipped.
     """
     use_rocksdb_state(spark)
-    stream = file_stream(spark, source, INSERT_SCHEMA).dropDuplicates(["event_id"])
+    stream = file_stream(spark, source, INSERT_SCHEMA, max_files_per_trigger).dropDuplicates(
+        ["event_id"]
+    )
     writer = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -59,9 +59,9 @@ def test_insert_ingest_restart(spark, sf001, scratch):
     source = f"{scratch}/source"
     second = _split_into_files(spark, f"{sf001}/employment_inserts.parquet", source, "event_id")
     args = (spark, f"{source}/*", f"{scratch}/store", f"{scratch}/ckpt")
-    start_insert_ingest(*args).awaitTermination()
+    start_insert_ingest(*args, max_files_per_trigger=1).awaitTermination()
     second.coalesce(1).write.parquet(f"{source}/part-2")
-    start_insert_ingest(*args).awaitTermination()
+    start_insert_ingest(*args, max_files_per_trigger=1).awaitTermination()
     store = spark.read.parquet(f"{scratch}/store")
     expected = spark.read.parquet(f"{sf001}/employment_inserts.parquet").distinct()
     assert store.count() == expected.count()
