@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -30,3 +33,30 @@ def as_stream_path(path: str) -> str:
     if path.endswith(".parquet") and not any(ch in path for ch in "*?["):
         return path[:-1] + "[t]"
     return path
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def start(writer: DataStreamWriter, spark: SparkSession, state_partitions: int | None = None,
+          path: str | None = None) -> StreamingQuery:
+    """Start a stream, fixing the number of state partitions for a new checkpoint.
+
+    A stateful stream takes its partition count from the session when its checkpoint is first
+    created and keeps it for life; each partition holds one state store. The setting is applied
+    only while the stream starts (the stream runs on its own copy of the session), and an
+    existing checkpoint keeps the count it was created with.
+    """
+    with _shuffle_partitions(spark, state_partitions):
+        return writer.start(path) if path else writer.start()

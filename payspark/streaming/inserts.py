@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ..schema import INSERT_SCHEMA
 from ..session import new_work_dir, table_path
 from ..sources.store import read_store
-from .common import as_stream_path, file_stream, use_rocksdb_state
+from .common import as_stream_path, file_stream, start, use_rocksdb_state
 
 
 def start_insert_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
                         available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Append each distinct event_id to the store.
 
     No watermark: an event is kept however late it arrives, and its id stays in the state so a
@@ -29,7 +30,7 @@ def start_insert_ingest(spark: SparkSession, source: str, store: str, checkpoint
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(store)
+    return start(writer, spark, state_partitions, store)
 
 
 def ingest_employment_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +39,7 @@ def ingest_employment_inserts(spark: SparkSession, tables_dir: str) -> DataFrame
     query = start_insert_ingest(
         spark, as_stream_path(table_path(tables_dir, "employment_inserts")),
         f"{work}/store", f"{work}/checkpoint",
+        state_partitions=spark.sparkContext.defaultParallelism,
     )
     query.awaitTermination()
     return read_store(spark, f"{work}/store")
