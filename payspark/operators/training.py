@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import DEFAULT_SPEC, FeatureSpec
-from ..session import fit_partitions
+from ..session import spread
 from .features import fit_encoders, num_features
 from .split import train_test_split
 
@@ -62,10 +62,10 @@ def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
     """Encode all rows, split them by key, fit the forest on the training part.
 
     The encoders read no label, so fitting them before the split cannot leak it; it also keeps a
-    rare category from breaking evaluation. The assembled vectors are spread round robin over
-    a width fixed by the session's configuration (at least one partition per core), so every
-    core takes part in each pass of the fit even when the input has few splits, and a group of
-    identical copies, however large, is divided evenly instead of landing in one task. Only
+    rare category from breaking evaluation. The input should come from a scan (a written
+    training table): its splits are balanced by bytes, however many identical copies it holds,
+    and nothing is shuffled by key. Only when it has fewer partitions than the cluster has cores
+    are the vectors spread round robin, so every core takes part in each pass of the fit. Only
     vectors, labels and subsets are persisted (memory, spilling to disk): the forest passes over
     them once per tree level and the evaluation once more. The split depends only on key and
     seed; as in MLlib, bootstrap samples are drawn per partition. Returns the encoders and
@@ -74,13 +74,11 @@ def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
     encoders = fit_encoders(training, spec, keep_unseen)
     width = num_features(encoders, spec, keep_unseen)
     keys = [key] if isinstance(key, Column) else list(key)
-    assembled = (
+    assembled = spread(
         train_test_split(
             encoders.transform(training.withColumn("label", F.col(spec.label).cast("double"))),
             keys, weights, split_seed, method=split_method,
-        )
-        .select("features", "label", "subset")
-        .repartition(fit_partitions(training.sparkSession))
+        ).select("features", "label", "subset")
     )
     assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:

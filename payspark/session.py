@@ -62,15 +62,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """Partitions for data that an iterative fit passes over many times: at least one per core
-    and at least the configured shuffle width, fixed by the session's configuration alone."""
-    return max(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-    )
-
-
 def collect_bounded(df: DataFrame, bound: int, name: str) -> list:
     """Collect a lookup table that is small by design, after proving it holds at most `bound` rows.
 
