@@ -4,6 +4,7 @@ Poisson processes, banded into candidates whose multiset overlap is then counted
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ SHINGLE_WORDS = 5
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8**6)**24, less than 0.001.
 BANDS, BAND_ROWS = 24, 6
 
+#: Texts of a bucket that are compared with each other in one round.
+BLOCK_TEXTS = 16
+
 _NEXT = np.uint64(0xD1342543DE82EF95)
 _UNIT = 1.0 / (1 << 53)
 
@@ -115,10 +119,11 @@ def group_near_duplicates(
     of `threshold` or more over five-word shingles, directly or through others, share the smallest
     id among them as class_id.
 
-    Exact copies are first reduced to one text. In every bucket that texts of different groups
-    share, each text is compared with one leader, which changes from round to round, until a round
-    finds no further link; so the work grows with the number of texts and not with the square of a
-    group. Texts without words, null ones included, are groups of their own. Rows that repeat an
+    Exact copies are first reduced to one text. Then each text is compared with one leader of every
+    bucket it is in, which joins most groups at once. After that, only texts of different groups are
+    compared: all those of a small bucket, and those of a crowded one in blocks that are dealt anew
+    until a round finds no further link. So the work grows with the number of texts and not with
+    the square of a group. Texts without words, null ones included, are groups of their own. Rows that repeat an
     id are one document. An empty table gives no rows.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -141,21 +146,22 @@ def group_near_duplicates(
     copies = signed.groupBy("same").agg(F.min(F.struct("id", "bands")).alias("first"))
     texts = settle(copies.select("same", "first.id", "first.bands"))
     banded = texts.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
     members = settle(banded.join(shared, "band"))
     wanted = members.select("id").distinct()
     candidates = settle(chosen.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
 
-    groups = members.select("id", F.col("id").alias("group")).limit(0)
-    links, turn = None, 0
-    while True:
-        pairs = leader_pairs(members, groups, turn)
+    links = settle(similar_pairs(leader_pairs(members), candidates, threshold, kind))
+    groups = settle(connected_components(links))
+    crowded = members.where(F.col("texts") > BLOCK_TEXTS)
+    for turn in count():
+        pairs = block_pairs(crowded if turn else members, groups, turn)
         found = settle(similar_pairs(pairs, candidates, threshold, kind))
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        groups = settle(connected_components(links))
-        turn += 1
+        # Groups stand for the links that made them.
+        joined = groups.select(F.col("id").alias("a"), F.col("group").alias("b"))
+        groups = settle(connected_components(joined.unionByName(found)))
 
     grouped = texts.join(groups, "id", "left").select(
         "same", F.coalesce("group", "id").alias("class_id")
@@ -165,20 +171,28 @@ def group_near_duplicates(
     return every.select(F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"))
 
 
-def leader_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """For each bucket whose texts are not all in one group: its leader of this turn with each
-    text of another group."""
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """Each text of a bucket with the bucket's smallest id."""
+    leaders = members.groupBy("band").agg(F.min("id").alias("a"))
+    pairs = members.join(leaders, "band").select("a", F.col("id").alias("b"))
+    return pairs.where("a <> b").distinct()
+
+
+def block_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """The pairs of texts of different groups within each block of a bucket. Buckets of up to
+    BLOCK_TEXTS texts are one block; others are dealt into blocks at random, anew each turn."""
     placed = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    leader = F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("order"), "id", "group"))
-    mixed = (
-        placed.groupBy("band")
-        .agg(leader.alias("leader"), F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("low < high")
-        .select("band", "leader")
+    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
+    dealt = placed.join(mixed.where("low < high").select("band"), "band").select(
+        "band", "id", "group", F.pmod(F.xxhash64(F.lit(turn), "id"), blocks).alias("block")
     )
-    apart = placed.join(mixed, "band").where(F.col("group") != F.col("leader.group"))
-    ends = F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")
-    return apart.select(*ends).distinct()
+    left, right = dealt.alias("x"), dealt.alias("y")
+    same_block = F.expr("x.band = y.band and x.block = y.block")
+    apart = F.expr("x.id < y.id and x.group <> y.group")
+    return left.join(right, same_block & apart).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")
+    ).distinct()
 
 
 def similar_pairs(
