@@ -19,8 +19,13 @@ SHINGLE_WORDS = 5
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8**6)**24, less than 0.001.
 BANDS, BAND_ROWS = 24, 6
 
-#: Texts of a bucket that are compared with each other in one round.
-BLOCK_TEXTS = 16
+#: Buckets of up to so many texts are compared whole; in larger ones each text meets about as many
+#: others in a round as a block holds.
+SMALL_BUCKET, BLOCK_TEXTS = 16, 4
+#: Rounds go on while at least this share of the compared pairs are found similar.
+LEAST_YIELD = 0.01
+#: Keys of two signature places each, by which crowded buckets are parted, one key a round.
+PARTS = 12
 
 _NEXT = np.uint64(0xD1342543DE82EF95)
 _UNIT = 1.0 / (1 << 53)
@@ -98,6 +103,12 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return mix(keys + np.arange(BANDS, dtype=np.uint64))
 
 
+def part_keys(signature: np.ndarray) -> np.ndarray:
+    """PARTS keys of two signature places each; texts of similarity s share one with s squared."""
+    bits = mix(signature.view(np.uint64)[:, : 2 * PARTS])
+    return (mix(bits[:, ::2] + bits[:, 1::2] * _NEXT) >> np.uint64(33)).astype(np.int32)
+
+
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of each pair of texts."""
     total = np.zeros(len(left))
@@ -121,8 +132,9 @@ def group_near_duplicates(
 
     Exact copies are first reduced to one text. Then each text is compared with one leader of every
     bucket it is in, which joins most groups at once. After that, only texts of different groups are
-    compared: all those of a small bucket, and those of a crowded one in blocks that are dealt anew
-    until a round finds no further link. So the work grows with the number of texts and not with
+    compared: all those of a small bucket, and those of a crowded one in blocks of texts that also
+    agree elsewhere in their signatures, dealt anew until hardly a pair is found similar. A link
+    between crowded groups that lie just at the threshold can be missed so. So the work grows with the number of texts and not with
     the square of a group. Texts without words, null ones included, are groups of their own. Rows that repeat an
     id are one document. An empty table gives no rows.
     """
@@ -131,37 +143,42 @@ def group_near_duplicates(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            keys = band_keys(signatures(batch["text"]))
+            signed = signatures(batch["text"])
+            keys, parts = band_keys(signed), part_keys(signed)
             bounds = np.arange(len(keys) + 1, dtype=np.int32) * BANDS
             bands = pa.ListArray.from_arrays(bounds, keys.view(np.int64).ravel())
+            part_bounds = np.arange(len(keys) + 1, dtype=np.int32) * PARTS
+            parts = pa.ListArray.from_arrays(part_bounds, parts.ravel())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["same"], bands], ["id", "same", "bands"]
+                [batch["id"], batch["same"], bands, parts], ["id", "same", "bands", "parts"]
             )
 
     exact = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     worded = chosen.where(F.col("text").rlike(r"[^ \t-\r]")).withColumn("same", exact)
-    signed = settle(
-        worded.mapInArrow(sign, f"id {kind}, same struct<a:long,b:long>, bands array<long>")
-    )
-    copies = signed.groupBy("same").agg(F.min(F.struct("id", "bands")).alias("first"))
-    texts = settle(copies.select("same", "first.id", "first.bands"))
-    banded = texts.select("id", F.explode("bands").alias("band"))
+    columns = f"id {kind}, same struct<a:long,b:long>, bands array<long>, parts array<int>"
+    signed = settle(worded.mapInArrow(sign, columns))
+    copies = signed.groupBy("same").agg(F.min(F.struct("id", "bands", "parts")).alias("first"))
+    texts = settle(copies.select("same", "first.*"))
+    banded = texts.select("id", "parts", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
     members = settle(banded.join(shared, "band"))
     wanted = members.select("id").distinct()
     candidates = settle(chosen.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
 
-    links = settle(similar_pairs(leader_pairs(members), candidates, threshold, kind))
-    groups = settle(connected_components(links))
-    crowded = members.where(F.col("texts") > BLOCK_TEXTS)
+    first = settle(similar_pairs(leader_pairs(members), candidates, threshold, kind))
+    groups = settle(connected_components(first))
+    crowded = members.where(F.col("texts") > SMALL_BUCKET)
     for turn in count():
-        pairs = block_pairs(crowded if turn else members, groups, turn)
+        pairs = settle(block_pairs(crowded if turn else members, groups, turn))
         found = settle(similar_pairs(pairs, candidates, threshold, kind))
-        if found.isEmpty():
+        links = found.count()
+        if not links:
             break
         # Groups stand for the links that made them.
         joined = groups.select(F.col("id").alias("a"), F.col("group").alias("b"))
         groups = settle(connected_components(joined.unionByName(found)))
+        if links < LEAST_YIELD * pairs.count():
+            break
 
     grouped = texts.join(groups, "id", "left").select(
         "same", F.coalesce("group", "id").alias("class_id")
@@ -179,16 +196,30 @@ def leader_pairs(members: DataFrame) -> DataFrame:
 
 
 def block_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """The pairs of texts of different groups within each block of a bucket. Buckets of up to
-    BLOCK_TEXTS texts are one block; others are dealt into blocks at random, anew each turn."""
-    placed = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
-    dealt = placed.join(mixed.where("low < high").select("band"), "band").select(
-        "band", "id", "group", F.pmod(F.xxhash64(F.lit(turn), "id"), blocks).alias("block")
+    """The pairs of texts of different groups within each block. A bucket of up to SMALL_BUCKET texts
+    is one block. Others are parted by the turn's key, and what is still crowded at random."""
+    placed = members.join(groups, "id", "left").select(
+        "id",
+        F.coalesce("group", "id").alias("group"),
+        "band",
+        "texts",
+        F.when(F.col("texts") > SMALL_BUCKET, F.get("parts", F.lit(turn % PARTS)))
+        .otherwise(F.lit(0))
+        .alias("part"),
+    )
+    mixed = placed.groupBy("band", "part").agg(
+        F.min("group").alias("low"),
+        F.max("group").alias("high"),
+        F.when(F.max("texts") > SMALL_BUCKET, F.ceil(F.count("*") / BLOCK_TEXTS))
+        .otherwise(F.lit(1))
+        .alias("blocks"),
+    )
+    dealt = placed.join(mixed.where("low < high"), ["band", "part"]).select(
+        "band", "part", "id", "group",
+        F.pmod(F.xxhash64(F.lit(turn), "id"), "blocks").alias("block"),
     )
     left, right = dealt.alias("x"), dealt.alias("y")
-    same_block = F.expr("x.band = y.band and x.block = y.block")
+    same_block = F.expr("x.band = y.band and x.part = y.part and x.block = y.block")
     apart = F.expr("x.id < y.id and x.group <> y.group")
     return left.join(right, same_block & apart).select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b")
