@@ -73,11 +73,15 @@ def window_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[t
             least = np.minimum(least[:-span], least[span:])
             span *= 2
         chosen = (least & low).astype(np.int64)
-        window = np.arange(len(chosen))
-        text = np.searchsorted(bounds, window + first, side="right")
-        inside = window + first + length <= bounds[np.minimum(text, len(bounds) - 1)]
+        inside = np.zeros(len(chosen), bool)
         new = np.ones(len(chosen), bool)
-        new[1:] = (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])
+        new[1:] = chosen[1:] != chosen[:-1]
+        text = max(int(np.searchsorted(bounds, first, side="right")) - 1, 0)
+        while text < len(bounds) - 1 and bounds[text] < first + len(chosen):
+            start = max(int(bounds[text]) - first, 0)
+            inside[start : max(int(bounds[text + 1]) - length + 1 - first, start)] = True
+            new[start] = True
+            text += 1
         starts = np.flatnonzero(new & inside)
         if not len(starts):
             continue
