@@ -182,7 +182,7 @@ def train_toxicity_model(
     label: Column,
     doc_id: str = "doc_id",
     text: str = "text",
-    per_label: int = 1_200,
+    per_label: int = 1_000,
     max_chars: int = 8_000,
 ) -> ToxicityModel:
     """Fit on at most `per_label` documents of each label (0 or 1; null: not labelled), each of at
