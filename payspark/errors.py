@@ -13,6 +13,13 @@ class MissingColumnsError(PaysparkError):
         super().__init__("missing mapped columns: " + ", ".join(self.columns))
 
 
+class UnknownCastError(PaysparkError):
+    """A column is mapped to a type that text cannot be cast to."""
+
+    def __init__(self, column, type_name):
+        super().__init__(f"cannot cast {column} to {type_name}")
+
+
 class DatasetNotFoundError(PaysparkError):
     """The dataset path does not exist."""
 
@@ -29,6 +36,14 @@ class ModelNotFoundError(PaysparkError):
         super().__init__(f"no saved model at: {path}")
 
 
+class ModelNotSavedError(PaysparkError):
+    """The model could not be written to the path."""
+
+    def __init__(self, path):
+        self.path = path
+        super().__init__(f"model not saved to: {path}")
+
+
 class OneValuedColumnError(PaysparkError):
     """A categorical column holds a single label, so it cannot be one-hot encoded."""
 

@@ -7,12 +7,12 @@ A value that does not cast becomes NULL; nothing raises. The rules:
 * the rate: a decimal number (optionally with an exponent) or NaN / Infinity, as a 32-bit float;
   '20,3' and 'n/a' are NULL;
 * booleans: case-insensitive t, true, y, yes, 1 / f, false, n, no, 0;
-* dates: yyyy, yyyy-m or yyyy-m-d, optionally followed by a space or 'T' and more.
+* dates: yyyy, yyyy-m or yyyy-m-d with a four-digit year and no sign; a full date may be followed by
+  a space or 'T' and more.
 
 White space around any value is ignored. Spark's own casts already trim it and implement the
-boolean and date rules, so those are plain try_casts; integers and rates need one pattern test
-each to reject what Spark's casts would accept ('3.7' to int is NULL in Spark, '1.5f' to float is
-1.5).
+boolean rule, so that is a plain try_cast; the others need one pattern test each where Spark's casts
+differ ('3.7' to int is NULL in Spark, '1.5f' to float is 1.5, '-2018040' is a date).
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ _FLOAT_TEXT = (
     r"|(?i:[+-]?(nan|inf|infinity)))\s*$"
 )
 
+_DATE_TEXT = r"(?s)^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*\z"
+
 
 def lenient_int(col: Column) -> Column:
     return F.when(col.rlike(_INT_TEXT), F.regexp_extract(col, _INT_PART, 1).try_cast("int"))
@@ -41,7 +43,7 @@ def lenient_boolean(col: Column) -> Column:
 
 
 def lenient_date(col: Column) -> Column:
-    return col.try_cast("date")
+    return F.when(col.rlike(_DATE_TEXT), col.try_cast("date"))
 
 
 _CASTS = {
@@ -51,6 +53,9 @@ _CASTS = {
     "date": lenient_date,
 }
 
+#: Names of the types that text can be cast to.
+CAST_TYPES = frozenset(_CASTS)
+
 
 def lenient_cast(col: Column, type_name: str) -> Column:
     """Cast text leniently to one of 'int', 'float', 'boolean', 'date'."""

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..errors import MissingColumnsError
-from ..functions.casting import boolean_text, lenient_cast
+from ..errors import MissingColumnsError, UnknownCastError
+from ..functions.casting import CAST_TYPES, boolean_text, lenient_cast
 from ..schema import INT_COLUMNS, LABEL_COLUMN, MAPPED_TYPES, MODEL_COLUMNS, UNUSED_COLUMNS
 
 
@@ -26,6 +26,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str] = MAPPED_TYPES) -> Data
     Checks first that every mapped column exists. All casts are one projection.
     """
     require_columns(df, types)
+    for c, t in types.items():
+        if t not in CAST_TYPES:
+            raise UnknownCastError(c, t)
     return df.withColumns({c: lenient_cast(F.col(c), t) for c, t in types.items()})
 
 

@@ -111,8 +111,7 @@ def fit_encoders(training: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     encoder = OneHotEncoder(
         inputCols=[index_column(c) for c in spec.categorical],
         outputCols=[onehot_column(c) for c in spec.categorical],
-        dropLast=True,
-        handleInvalid=invalid,
+        dropLast=True,  # with `keep_unseen` the last index is the one of unseen labels
     ).fit(indexer.transform(training.limit(0)))
     assembler = VectorAssembler(
         inputCols=list(spec.plain) + [onehot_column(c) for c in spec.categorical],

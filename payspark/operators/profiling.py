@@ -35,32 +35,40 @@ def profile_dataset(typed: DataFrame, columns=MODEL_COLUMNS) -> DataFrame:
     """(column, n_null, min_value, max_value, labels) per column of typed rows.
 
     Numbers, booleans (0/1) and dates (days since 1970-01-01) get a range, ignoring NaN; text
-    columns get their distinct non-NULL labels sorted by code point.
+    columns get their distinct non-NULL labels sorted by code point. Rows are first reduced to one
+    per column and label, so only distinct labels come together.
     """
-    aggs = []
+    empty = F.lit(None).cast("double")
     entries = []
-    for i, c in enumerate(columns):
-        kind = typed.schema[c].dataType.typeName()
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        if kind == "string":
-            aggs.append(F.array_sort(F.collect_set(c)).alias(f"l{i}"))
-            lo = hi = F.lit(None).cast("double")
-            labels = F.col(f"l{i}")
-        else:
-            aggs.append(F.min(_as_number(c, typed)).alias(f"lo{i}"))
-            aggs.append(F.max(_as_number(c, typed)).alias(f"hi{i}"))
-            lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
-            labels = F.lit(None).cast("array<string>")
+    for c in columns:
+        is_text = typed.schema[c].dataType.typeName() == "string"
+        label = F.col(c) if is_text else F.lit(None).cast("string")
+        number = empty if is_text else _as_number(c, typed)
         entries.append(
             F.struct(
                 F.lit(c).alias("column"),
-                F.col(f"n{i}").cast("bigint").alias("n_null"),
-                lo.cast("double").alias("min_value"),
-                hi.cast("double").alias("max_value"),
-                labels.alias("labels"),
+                F.lit(is_text).alias("is_text"),
+                label.alias("label"),
+                number.alias("number"),
+                F.col(c).isNull().alias("missing"),
             )
         )
-    return typed.agg(*aggs).select(F.inline(F.array(*entries)))
+    per_label = (
+        typed.select(F.inline(F.array(*entries)))
+        .groupBy("column", "is_text", "label")
+        .agg(
+            F.count_if("missing").alias("n_null"),
+            F.min("number").alias("low"),
+            F.max("number").alias("high"),
+        )
+    )
+    labels = F.when(F.first("is_text"), F.array_sort(F.collect_list("label")))
+    return per_label.groupBy("column").agg(
+        F.sum("n_null").alias("n_null"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        labels.alias("labels"),
+    )
 
 
 def profile_dataset_approx(typed: DataFrame, columns=MODEL_COLUMNS, lg_config_k: int = 14,

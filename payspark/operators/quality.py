@@ -59,17 +59,19 @@ def check_documented_domains(typed_df: DataFrame, domains: Domains) -> DataFrame
 
 
 def annotate_employments(raw: DataFrame, domains: Domains) -> DataFrame:
-    """Cast raw employment rows and attach `errors`, `warnings` and `usable` in one projection.
+    """Cast raw employment rows and attach `errors`, `warnings` and `usable`, without a shuffle.
 
     Errors: '<c>:missing' for NULL text and '<c>:type' for text that does not cast (label,
     integers, flags, education flag); '<c>:missing' for NULL labels; '<c>:label' for an enforced
     label outside its documented list; 'rate_per_hour:nonfinite' for NaN or infinity.
     """
     require_columns(raw, MAPPED_TYPES)
-    typed = {c: F.col(c) for c in raw.columns}
-    for c, t in MAPPED_TYPES.items():
-        typed[c] = lenient_cast(F.col(c), t)
-    education = boolean_text(F.col("education_towards_it"))
+    # Every cast is a column of its own first, so that the checks read it instead of repeating it.
+    casts = {f"_typed_{c}": lenient_cast(F.col(c), t) for c, t in MAPPED_TYPES.items()}
+    casts["_education_text"] = boolean_text(F.col("education_towards_it"))
+    names, raw = raw.columns, raw.withColumns(casts)
+    typed = {c: F.col(f"_typed_{c}" if c in MAPPED_TYPES else c) for c in names}
+    education = F.col("_education_text")
     cast_of = dict(typed, education_towards_it=education)
 
     checks = []
@@ -85,7 +87,7 @@ def annotate_employments(raw: DataFrame, domains: Domains) -> DataFrame:
             checks.append((F.col(c).isNotNull() & ~domains.contains(c, F.col(c)), f"{c}:label"))
 
     errors = message_list(checks)
-    out = {c: typed[c] for c in raw.columns}
+    out = {c: typed[c] for c in names}
     return raw.select(
         *[v.alias(c) for c, v in out.items()],
         education.alias("_education_text"),
@@ -101,21 +103,16 @@ def validate_employments(raw: DataFrame, domains: Domains) -> DataFrame:
     )
 
 
-TRAINING_COLUMNS = (
-    ("src_file", "src_line")
-    + INT_COLUMNS
-    + FLAG_COLUMNS
-    + CATEGORICAL_COLUMNS
-    + (LABEL_COLUMN,)
-)
+FEATURE_COLUMNS = INT_COLUMNS + FLAG_COLUMNS + CATEGORICAL_COLUMNS + (LABEL_COLUMN,)
+TRAINING_COLUMNS = ("src_file", "src_line") + FEATURE_COLUMNS
 
 
-def training_rows(annotated: DataFrame, extra=()) -> DataFrame:
+def training_rows(annotated: DataFrame, extra=(), columns=TRAINING_COLUMNS) -> DataFrame:
     """Usable rows, typed, with the education flag as 'true' / 'false' text."""
     return (
         annotated.filter("usable")
         .withColumn("education_towards_it", F.col("_education_text"))
-        .select(*TRAINING_COLUMNS, *extra)
+        .select(*columns, *extra)
     )
 
 

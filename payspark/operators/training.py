@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import DEFAULT_SPEC, FeatureSpec
-from ..session import spread
-from .features import fit_encoders, num_features
+from .features import fit_encoders
 from .split import train_test_split
 
 log = logging.getLogger("payspark")
 
+#: Rows of a training partition, unless the caller gives the number of partitions.
+ROWS_PER_PARTITION = 20_000
+
 
 @dataclass
 class TrainedModel:
@@ -58,27 +60,29 @@ def heldout_error(scored: DataFrame, label: str = "label", prediction: str = "pr
 def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
                  num_trees: int = 1, seed: int = 1234, bootstrap: bool = True,
                  weights=(0.8, 0.2), split_seed: int = 1234, split_method: str = "xxhash64",
-                 keep_unseen: bool = False, estimator=None, **params) -> TrainedModel:
+                 keep_unseen: bool = False, estimator=None,
+                 partitions: int | None = None, **params) -> TrainedModel:
     """Encode all rows, split them by key, fit the forest on the training part.
 
     The encoders read no label, so fitting them before the split cannot leak it; it also keeps a
-    rare category from breaking evaluation. The input should come from a scan (a written
-    training table): its splits are balanced by bytes, however many identical copies it holds,
-    and nothing is shuffled by key. Only when it has fewer partitions than the cluster has cores
-    are the vectors spread round robin, so every core takes part in each pass of the fit. Only
-    vectors, labels and subsets are persisted (memory, spilling to disk): the forest passes over
-    them once per tree level and the evaluation once more. The split depends only on key and
-    seed; as in MLlib, bootstrap samples are drawn per partition. Returns the encoders and
-    forest as one PipelineModel.
+    rare category from breaking evaluation. The vectors are dealt round robin into `partitions`
+    partitions, by default one for each ROWS_PER_PARTITION rows, never by the size of the cluster:
+    MLlib draws its bootstrap samples per partition, so their number is part of what decides the
+    model, and it is logged with the fit. Only vectors, labels and subsets are persisted (memory,
+    spilling to disk): the forest passes over them once per tree level and the evaluation once
+    more. The split depends only on key and seed. Returns the encoders and forest as one
+    PipelineModel.
     """
     encoders = fit_encoders(training, spec, keep_unseen)
-    width = num_features(encoders, spec, keep_unseen)
     keys = [key] if isinstance(key, Column) else list(key)
-    assembled = spread(
+    partitions = partitions or max(1, -(-training.count() // ROWS_PER_PARTITION))
+    labelled = training.withColumn("label", F.col(spec.label).cast("double"))
+    assembled = (
         train_test_split(
-            encoders.transform(training.withColumn("label", F.col(spec.label).cast("double"))),
-            keys, weights, split_seed, method=split_method,
-        ).select("features", "label", "subset")
+            encoders.transform(labelled), keys, weights, split_seed, method=split_method
+        )
+        .select("features", "label", "subset")
+        .repartition(partitions)
     )
     assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -94,15 +98,18 @@ def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
         ).first()
     finally:
         assembled.unpersist()
-    metrics = row.asDict()
+    metrics = row.asDict() | {"partitions": partitions}
     metrics["rmse"] = None if metrics["mse"] is None else metrics["mse"] ** 0.5
-    log.info("held-out MSE %s over %s rows", metrics["mse"], metrics["n_test"])
+    log.info(
+        "held-out MSE %s over %s rows; trained in %s partitions",
+        metrics["mse"], metrics["n_test"], partitions,
+    )
     trees = getattr(fitted, "getNumTrees", num_trees)
     return TrainedModel(
         model=PipelineModel(stages=list(encoders.stages) + [fitted]),
         spec=spec,
         keep_unseen=keep_unseen,
-        num_features=width,
+        num_features=fitted.numFeatures,
         num_trees=trees if isinstance(trees, int) else num_trees,
         metrics=metrics,
     )

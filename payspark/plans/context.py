@@ -12,33 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.domains import Domains
-from ..operators.quality import annotate_employments, training_rows
+from ..operators.quality import TRAINING_COLUMNS, annotate_employments, training_rows
 from ..operators.split import employment_key
 from ..operators.training import TrainedModel, train_forest
-from ..session import new_work_dir, read_table, spread
+from ..session import new_work_dir, read_table
 from ..sources.models import save_model
 
 _lock = threading.Lock()
 _models: dict = {}
 
 
-_domains: dict = {}
-
-
 def domains(spark: SparkSession, tables_dir: str) -> Domains:
-    """The documented label lists of a tables folder, read once per session."""
-    key = _key(spark, tables_dir)
-    with _lock:
-        found = _domains.get(key)
-    if found is None:
-        found = Domains.from_table(read_table(spark, tables_dir, "label_domains"))
-        with _lock:
-            _domains[key] = found
-    return found
+    """The documented label lists of a tables folder, as they are now."""
+    return Domains.from_table(read_table(spark, tables_dir, "label_domains"))
 
 
 def raw_employments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "employment_rows"))
+    return read_table(spark, tables_dir, "employment_rows")
 
 
 def usable_rows(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
@@ -47,29 +37,27 @@ def usable_rows(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
     return training_rows(annotated, extra)
 
 
-def write_validated(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
-    """Validate the raw rows once and write them, partitioned by `usable`, in one pass.
-
-    Returns the paths of the training table (usable rows, typed) and of the quarantine table
-    (unusable rows with their errors). Reading the training table back cuts the lineage of the
-    casts and checks before the many passes of a fit.
-    """
-    annotated = annotate_employments(raw_employments(spark, tables_dir), domains(spark, tables_dir))
-    annotated.write.mode("overwrite").partitionBy("usable").parquet(out_dir)
-    return f"{out_dir}/usable=true", f"{out_dir}/usable=false"
-
+def write_validated(raw: DataFrame, labels: Domains, out_dir: str) -> None:
+    """Validate raw rows once and write them, partitioned by `usable`, in one pass: the usable ones
+    are the training table, the others with their errors the quarantine. Reading the table back
+    cuts the lineage of the casts and checks before the many passes of a fit."""
+    annotate_employments(raw, labels).write.partitionBy("usable").parquet(out_dir)
 
-def read_training_table(spark: SparkSession, path: str, extra=()) -> DataFrame:
-    from ..operators.quality import TRAINING_COLUMNS
 
-    df = spark.read.parquet(path)
-    return df.withColumn("education_towards_it", F.col("_education_text")).select(
-        *TRAINING_COLUMNS, *extra
-    )
+def read_training_table(spark: SparkSession, out_dir: str, columns=TRAINING_COLUMNS) -> DataFrame:
+    """The usable rows that `write_validated` wrote, typed."""
+    written = spark.read.parquet(out_dir)
+    usable = written.withColumn("usable", F.col("usable").cast("boolean"))
+    return training_rows(usable, columns=columns)
 
 
 def _key(spark, tables_dir, **settings):
-    return (id(spark), tables_dir.rstrip("/"), tuple(sorted(settings.items())))
+    """A model belongs to the files that it was trained on; rewritten tables get a new one."""
+    files = read_table(spark, tables_dir, "employment_rows").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    version = files.agg(F.max(F.struct(*files.columns[::-1])), F.min(F.struct(*files.columns))).first()
+    return (id(spark), tables_dir.rstrip("/"), version, tuple(sorted(settings.items())))
 
 
 def remember(spark, tables_dir, trained: TrainedModel, path: str, **settings) -> None:
@@ -94,8 +82,9 @@ def fit_and_save(spark: SparkSession, tables_dir: str, *, num_trees: int = 1,
                  bootstrap: bool = True) -> tuple[TrainedModel, str]:
     """Validate (writing the training and quarantine tables), fit, then save the model."""
     work = new_work_dir(spark, "train")
-    train_path, _ = write_validated(spark, tables_dir, f"{work}/validated")
-    rows = read_training_table(spark, train_path)
+    raw, labels = raw_employments(spark, tables_dir), domains(spark, tables_dir)
+    write_validated(raw, labels, f"{work}/validated")
+    rows = read_training_table(spark, f"{work}/validated")
     trained = train_forest(
         rows, employment_key(), num_trees=num_trees, weights=weights,
         keep_unseen=keep_unseen, bootstrap=bootstrap,

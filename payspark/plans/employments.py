@@ -66,7 +66,8 @@ def check_documented_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_employments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every row; write the training table and the quarantine; return the verdicts."""
     work = new_work_dir(spark, "validate")
-    context.write_validated(spark, tables_dir, f"{work}/validated")
+    raw, labels = context.raw_employments(spark, tables_dir), context.domains(spark, tables_dir)
+    context.write_validated(raw, labels, f"{work}/validated")
     return spark.read.parquet(f"{work}/validated").select(
         "src_file", "src_line", F.col("usable").cast("boolean").alias("usable"), "errors",
         "warnings",

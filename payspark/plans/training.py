@@ -10,8 +10,10 @@ from ..operators.split import employment_key, train_test_split as keyed_split
 from ..operators.training import heldout_error, train_forest
 from ..schema import DEFAULT_SPEC, INSERT_SCHEMA
 from ..functions.casting import boolean_text
-from ..operators.quality import TRAINING_COLUMNS
+from ..operators.domains import Domains
+from ..operators.quality import FEATURE_COLUMNS, TRAINING_COLUMNS
 from ..session import new_work_dir, read_table
+from ..sources.csv import read_employment_text
 from ..sources.models import load_model as load_saved_model
 from ..sources.models import save_model as save_fitted_model
 from . import context
@@ -46,6 +48,27 @@ def train_salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _summary(spark, trained, {}).drop("rmse")
 
 
+def train_from_csv(
+    spark: SparkSession, csv_path: str, model_path: str, labels: Domains, validated_path: str
+) -> DataFrame:
+    """From employment CSV files to a saved model, as the service starts: read every file by its
+    header, set unusable rows aside with their errors, fit one bagged tree, save it to `model_path`
+    and report the held-out MSE.
+
+    `validated_path` receives the typed rows, partitioned by `usable`. CSV rows have no key, so
+    equal rows fall into the same subset.
+    """
+    context.write_validated(read_employment_text(spark, csv_path), labels, validated_path)
+    rows = context.read_training_table(spark, validated_path, FEATURE_COLUMNS)
+    trained = train_forest(rows, list(FEATURE_COLUMNS))
+    save_fitted_model(trained.model, model_path)
+    read = spark.read.parquet(validated_path).count()
+    counts = {"n_read": read, "n_rejected": read - trained.metrics["n_rows"]}
+    return _summary(spark, trained, counts).select(
+        "n_read", "n_rejected", "n_train", "n_test", "num_features", "mse"
+    )
+
+
 def train_salary_model_200_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The larger variant: 200 trees on a 70/30 split, reporting held-out RMSE."""
     trained, path = context.fit_and_save(spark, tables_dir, num_trees=200, weights=(0.7, 0.3))
@@ -148,13 +171,13 @@ def retrain_with_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "employment_inserts").select(*INSERT_SCHEMA.fieldNames())
     )
     work = new_work_dir(spark, "retrain")
-    served, _ = context.salary_model(spark, tables_dir)
-    model_path = save_fitted_model(served.model, f"{work}/served-model")
+    _, model_path = context.salary_model(spark, tables_dir)
     rows_path = f"{work}/training_rows"
     csv_rows.unionByName(inserts).write.parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     trained = train_forest(rows, [F.col("row_key")], DEFAULT_SPEC)
     save_fitted_model(trained.model, model_path)
+    context.remember(spark, tables_dir, trained, model_path)
     n_inserts = rows.filter(F.col("src_file").isNull()).count()
     return _summary(spark, trained, {"n_inserts": n_inserts}).select(
         "n_rows", "n_inserts", "n_train", "n_test", "num_features", "mse"

@@ -127,7 +127,7 @@ DOCUMENTED_RANGES = {
 HOURS_PER_MONTH = 160
 
 # A canonical UUID: 8-4-4-4-12 hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 @dataclass(frozen=True)

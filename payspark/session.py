@@ -49,19 +49,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row-wise work at least one partition per core.
-
-    A large table already has far more splits than the cluster has cores, and is returned
-    untouched; only a small or unsplittable input (a few row groups) is redistributed, round
-    robin, so that its parsing and checks do not run on a couple of cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def collect_bounded(df: DataFrame, bound: int, name: str) -> list:
     """Collect a lookup table that is small by design, after proving it holds at most `bound` rows.
 

@@ -2,27 +2,57 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..errors import DatasetNotFoundError
-from ..operators.employments import cast_columns
+from ..operators.employments import cast_columns, require_columns
+from ..schema import MAPPED_TYPES
 
 CSV_OPTIONS = {"header": "true", "sep": ";", "inferSchema": "false", "mode": "PERMISSIVE"}
 
 
 def read_employment_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV as text, binding columns by header name; an empty field is NULL.
+    """Read CSV files as text, binding each file's columns by its own header; an empty field is
+    NULL.
 
-    No schema is given and none is inferred: a reader schema would bind by position, and the
-    column order of the files is not fixed.
+    Spark takes the names from one file and binds the others by position, so files are read in
+    groups of equal header lines. A group that lacks mapped columns is an error naming them;
+    other columns that only some files have are NULL for the rest.
     """
+    tables = []
+    for header, files in sorted(files_by_header(spark, path).items()):
+        table = spark.read.options(**CSV_OPTIONS).csv(files)
+        require_columns(table, MAPPED_TYPES)
+        tables.append(table)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files under a path, by their header line."""
     try:
-        return spark.read.options(**CSV_OPTIONS).csv(path)
+        lines = spark.read.text(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise DatasetNotFoundError(path) from exc
         raise
+    headers = (
+        lines.where("_metadata.file_block_start = 0")
+        .select("value", F.col("_metadata.file_path").alias("file"))
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.min_by("value", "line").alias("header"))
+    )
+    found = defaultdict(list)
+    for row in headers.collect():
+        found[row.header].append(row.file)
+    if not found:
+        raise DatasetNotFoundError(path)
+    return found
 
 
 def read_employments(spark: SparkSession, path: str) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.ml import PipelineModel
 
-from ..errors import ModelNotFoundError
+from ..errors import ModelNotFoundError, ModelNotSavedError
 
 
 def save_model(model: PipelineModel, path: str) -> str:
     """Write the model, replacing any model at the path. Call it only after a successful fit."""
-    model.write().overwrite().save(path)
+    try:
+        model.write().overwrite().save(path)
+    except (Py4JJavaError, CapturedException) as exc:
+        raise ModelNotSavedError(path) from exc
     return path
 
 

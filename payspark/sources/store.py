@@ -13,4 +13,12 @@ def append_employments(batch: DataFrame, store_path: str) -> None:
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.schema(INSERT_SCHEMA).parquet(store_path)
+    """All records, whether appended in batches or written by streams below the same folder."""
+    files = spark.read.schema(INSERT_SCHEMA).option("recursiveFileLookup", "true")
+    return files.parquet(store_path)
+
+
+def write_stream_batch(batch: DataFrame, store_path: str, stream: str, batch_id: int) -> None:
+    """Add one micro-batch of a named stream; a repeated attempt replaces only that batch."""
+    records = batch.select(*INSERT_SCHEMA.fieldNames())
+    records.write.mode("overwrite").parquet(f"{store_path}/{stream}/{batch_id}")

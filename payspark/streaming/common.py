@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: A new checkpoint's state partitions in the jobs over table folders; it keeps them for life.
+STATE_PARTITIONS = 16
+#: Files that a micro-batch takes at most, so that a waiting backlog is worked off in pieces.
+FILES_PER_BATCH = 1000
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep de-duplication state in RocksDB (on local disk, checkpointed to the shared folder)

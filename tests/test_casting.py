@@ -56,3 +56,15 @@ def test_missing_columns_are_all_named_before_any_job(spark):
     with pytest.raises(MissingColumnsError) as err:
         cast_columns(df, {"age": "int", "team_size": "int", "rate_per_hour": "float"})
     assert err.value.columns == ["rate_per_hour", "team_size"]
+
+
+def test_texts_that_only_look_like_dates_or_types(spark):
+    from payspark.errors import UnknownCastError
+    from payspark.operators.employments import cast_columns
+
+    texts = ["12018-01-02", "-2018-01-02", "+2018-01-02", "2018040", "2018-1-2", "2018-01-02 10:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = [str(r.d) for r in cast_columns(df, {"d": "date"}).collect()]
+    assert got == ["None"] * 4 + ["2018-01-02"] * 2
+    with pytest.raises(UnknownCastError, match="d to decimal"):
+        cast_columns(df, {"d": "decimal"})

@@ -10,6 +10,7 @@ from payspark.errors import DatasetNotFoundError, MissingColumnsError
 from payspark.schema import INSERT_SCHEMA
 from payspark.sources.csv import read_employments, write_employments_csv
 from payspark.sources.store import append_employments, read_store
+from payspark.streaming.inserts import start_insert_ingest
 
 HEADER = ["rate_per_hour", "salary_monthly", "sex", "country", "experience_years_it", "languages",
           "speciality", "core_programming_language", "academic_title", "education_towards_it",
@@ -65,3 +66,26 @@ def test_store_appends_without_touching_stored_rows(spark, sf001, scratch):
     after = read_store(spark, f"{scratch}/store")
     assert after.count() == inserts.count()
     assert spark.createDataFrame(before, INSERT_SCHEMA).exceptAll(after).count() == 0
+
+
+def test_csv_files_of_different_column_orders(spark, scratch):
+    df = spark.createDataFrame(ROWS, ", ".join(f"{c} string" for c in HEADER))
+    write_employments_csv(df.where("sex = 'M'"), f"{scratch}/csv/a")
+    write_employments_csv(df.where("sex = 'F'").select(*reversed(HEADER)), f"{scratch}/csv/b")
+    got = {r.sex: r for r in read_employments(spark, f"{scratch}/csv/*").collect()}
+    assert got["M"].age == 34 and got["M"].rate_per_hour == pytest.approx(20.3)
+    assert got["F"].team_size == 30 and got["F"].data_source == "feed-b"
+
+
+def test_store_keeps_rows_of_streams_and_batches(spark, sf001, scratch):
+    inserts = spark.read.parquet(f"{sf001}/employment_inserts.parquet").dropDuplicates(["event_id"])
+    parts = [inserts.where(F.crc32("event_id") % 3 == part) for part in range(3)]
+    for part in (0, 2):
+        parts[part].write.mode("append").parquet(f"{scratch}/source")
+        start_insert_ingest(
+            spark, f"{scratch}/source", f"{scratch}/store", f"{scratch}/check", state_partitions=2
+        ).awaitTermination()
+        if part == 0:
+            append_employments(parts[1], f"{scratch}/store")
+    stored = read_store(spark, f"{scratch}/store")
+    assert stored.count() == inserts.count() == stored.select("event_id").distinct().count()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from payspark.operators.requests import judge_elements
 from payspark.plans import context
 from payspark.sources.requests import unpack_requests
+from payspark.sources.store import read_store
 from payspark.streaming.inserts import start_insert_ingest
 from payspark.streaming.requests import (RESULT_COLUMNS, read_results, start_request_dedupe,
                                          start_request_scoring)
@@ -62,7 +63,7 @@ def test_insert_ingest_restart(spark, sf001, scratch):
     start_insert_ingest(*args, max_files_per_trigger=1).awaitTermination()
     second.coalesce(1).write.parquet(f"{source}/part-2")
     start_insert_ingest(*args, max_files_per_trigger=1).awaitTermination()
-    store = spark.read.parquet(f"{scratch}/store")
+    store = read_store(spark, f"{scratch}/store")
     expected = spark.read.parquet(f"{sf001}/employment_inserts.parquet").distinct()
     assert store.count() == expected.count()
     assert store.exceptAll(expected.select(*store.columns)).count() == 0

@@ -67,3 +67,30 @@ def test_retrain_with_inserts_counts_each_event_once(spark, sf01):
     assert row.n_inserts == distinct_finite
     assert row.n_rows == context.usable_rows(spark, sf01).count() + row.n_inserts
     assert 0.79 <= row.n_train / row.n_rows <= 0.81
+
+
+def test_partitions_are_those_asked_for(spark, sf001):
+    from payspark.operators.training import train_forest
+
+    rows = context.usable_rows(spark, sf001)
+    assert train_forest(rows, employment_key(), partitions=3).metrics["partitions"] == 3
+
+
+def test_no_usable_rows_is_an_error(spark, sf001):
+    from payspark.errors import EmptyTrainingSetError
+    from payspark.operators.training import train_forest
+
+    with pytest.raises(EmptyTrainingSetError):
+        train_forest(context.usable_rows(spark, sf001).limit(0), employment_key())
+
+
+def test_unseen_labels_set_no_slot(spark, sf001):
+    from payspark.operators.training import train_forest
+
+    rows = context.usable_rows(spark, sf001)
+    kept = train_forest(rows, employment_key(), keep_unseen=True)
+    labels = training.category_vocabulary(spark, sf001).count()
+    assert kept.num_features == 7 + labels
+    unseen = rows.limit(1).withColumn("country", F.lit("Atlantis"))
+    encoded = kept.model.stages[1].transform(kept.model.stages[0].transform(unseen)).first()
+    assert encoded.country_index_onehot.numNonzeros() == 0
