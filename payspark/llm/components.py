@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = rewired(
             large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "true"
         )
-        edges = settle(small)
+        edges = settle(small.distinct())
         # Equal counts and hashes of two steps' links: nothing moved.
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
@@ -37,5 +37,5 @@ def rewired(ways: DataFrame, moved: str) -> DataFrame:
     smallest = ways.groupBy("a").agg(F.min("b").alias("least"))
     smallest = smallest.select("a", F.least("a", "least").alias("least"))
     neighbours = ways.join(smallest, "a").where(moved).select(F.col("b").alias("a"), "least")
-    both = neighbours.union(smallest).where("a <> least").distinct()
+    both = neighbours.union(smallest).where("a <> least")
     return both.select("a", F.col("least").alias("b"))

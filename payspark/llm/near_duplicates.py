@@ -23,7 +23,7 @@ BANDS, BAND_ROWS = 24, 6
 #: others in a round as a block holds.
 SMALL_BUCKET, BLOCK_TEXTS = 16, 4
 #: Rounds go on while at least this share of the compared pairs are found similar.
-LEAST_YIELD = 0.01
+LEAST_YIELD = 0.02
 #: Keys of two signature places each, by which crowded buckets are parted, one key a round.
 PARTS = 12
 

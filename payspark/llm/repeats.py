@@ -222,7 +222,7 @@ def sort_files(parts: DataFrame, length: int) -> DataFrame:
         held = pd.DataFrame()
         for batch in batches:
             held = pd.concat([held, batch], ignore_index=True)
-            if held["part"].map(len).sum() > 4 * CHUNK:
+            if held["part"].map(len).sum() > 2 * CHUNK:
                 whole = held["core"] != held["core"].iloc[-1]  # the last file may go on
                 if whole.any():
                     yield marked(held[whole])

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes, so a task's memory does not depend on
 #: how many rows Spark puts in a batch. A single longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 _keys = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_KEYS = _keys.integers(1, 2**63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
