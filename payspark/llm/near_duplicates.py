@@ -8,7 +8,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -22,8 +22,11 @@ BANDS, BAND_ROWS = 24, 6
 #: Buckets of up to so many texts are compared whole; in larger ones each text meets about as many
 #: others in a round as a block holds.
 SMALL_BUCKET, BLOCK_TEXTS = 16, 4
-#: Rounds go on while at least this share of the compared pairs are found similar.
+#: Rounds go on while at least this share of the compared pairs are found similar; whatever pairs of
+#: crowded buckets they leave are then compared inside tasks.
 LEAST_YIELD = 0.02
+#: Texts and bytes that one side of a comparison inside a task holds, about.
+SIDE_TEXTS, SIDE_BYTES = 1000, 6 << 20
 #: Keys of two signature places each, by which crowded buckets are parted, one key a round.
 PARTS = 12
 
@@ -133,10 +136,10 @@ def group_near_duplicates(
     Exact copies are first reduced to one text. Then each text is compared with one leader of every
     bucket it is in, which joins most groups at once. After that, only texts of different groups are
     compared: all those of a small bucket, and those of a crowded one in blocks of texts that also
-    agree elsewhere in their signatures, dealt anew until hardly a pair is found similar. A link
-    between crowded groups that lie just at the threshold can be missed so. So the work grows with the number of texts and not with
-    the square of a group. Texts without words, null ones included, are groups of their own. Rows that repeat an
-    id are one document. An empty table gives no rows.
+    agree elsewhere in their signatures, dealt anew until hardly a pair is found similar. These
+    rounds join most of a crowded bucket. Its texts outside the largest group are at last compared
+    with all others in it, so that no link is lost. Texts without words, null ones included, are
+    groups of their own. Rows that repeat an id are one document. An empty table gives no rows.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     chosen = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
@@ -172,13 +175,12 @@ def group_near_duplicates(
         pairs = settle(block_pairs(crowded if turn else members, groups, turn))
         found = settle(similar_pairs(pairs, candidates, threshold, kind))
         links = found.count()
-        if not links:
-            break
-        # Groups stand for the links that made them.
-        joined = groups.select(F.col("id").alias("a"), F.col("group").alias("b"))
-        groups = settle(connected_components(joined.unionByName(found)))
-        if links < LEAST_YIELD * pairs.count():
+        if links:
+            groups = settle(connected_components(with_links(groups, found)))
+        if links <= LEAST_YIELD * pairs.count():
             break
+    rest = settle(remaining_links(crowded, groups, candidates, threshold, kind))
+    groups = settle(connected_components(with_links(groups, rest)))
 
     grouped = texts.join(groups, "id", "left").select(
         "same", F.coalesce("group", "id").alias("class_id")
@@ -188,6 +190,11 @@ def group_near_duplicates(
     return every.select(F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"))
 
 
+def with_links(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """New links, and for each group links that stand for those that made it."""
+    return groups.select(F.col("id").alias("a"), F.col("group").alias("b")).unionByName(found)
+
+
 def leader_pairs(members: DataFrame) -> DataFrame:
     """Each text of a bucket with the bucket's smallest id."""
     leaders = members.groupBy("band").agg(F.min("id").alias("a"))
@@ -239,3 +246,78 @@ def similar_pairs(
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").mapInArrow(verify, f"a {kind}, b {kind}")
+
+
+def remaining_links(
+    members: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float, kind: str
+) -> DataFrame:
+    """Links that join all groups of a bucket that hold similar texts. Each text outside the bucket's
+    largest group is compared with all others; both sides are dealt into parts of bounded size, and
+    each pair of parts is one piece of work that returns no more links than it has groups."""
+    sizes = texts.select("id", F.octet_length("text").cast("long").alias("bytes"))
+    placed = members.select("id", "band").join(groups, "id", "left").join(sizes, "id")
+    placed = settle(placed.withColumn("group", F.coalesce("group", "id")))
+    grouped = placed.groupBy("band", "group").agg(
+        F.count("*").alias("texts"), F.sum("bytes").alias("bytes")
+    )
+    largest = F.max(F.struct("texts", "bytes", "group"))
+    buckets = grouped.groupBy("band").agg(
+        largest["group"].alias("largest"),
+        parts_of(F.sum("texts"), F.sum("bytes")).alias("parts"),
+        parts_of(F.sum("texts") - largest["texts"], F.sum("bytes") - largest["bytes"]).alias("turns"),
+    )
+    mixed = placed.join(buckets.where("turns > 0"), "band")
+    dealt = F.xxhash64("id")
+    others = mixed.select(
+        "band", "id", "group", F.lit(False).alias("asks"),
+        F.pmod(dealt, "parts").alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"),
+    )
+    asking = mixed.where("group <> largest").select(
+        "band", "id", "group", F.lit(True).alias("asks"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        F.pmod(dealt, "turns").alias("turn"),
+    )
+    work = others.unionByName(asking).join(texts, "id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        return joining_links(table, threshold)
+
+    return work.groupBy("band", "part", "turn").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
+def parts_of(texts: Column, size: Column) -> Column:
+    return F.ceil(F.greatest(texts / SIDE_TEXTS, size / SIDE_BYTES))
+
+
+def joining_links(table: pa.Table, threshold: float) -> pa.Table:
+    """Compare each text that asks with all texts of the table, and return a link for each two
+    groups that this joins."""
+    tokens, sizes = [], []
+    for batch in text_slices(table.select(["text"]).to_batches()):
+        owner, hashed, counts = shingles(batch["text"])
+        # The second occurrence of a shingle is a token of its own: overlaps are then those of sets.
+        turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        tokens.append(mix(np.repeat(hashed, counts) + turn.astype(np.uint64) * _NEXT))
+        sizes.append(np.bincount(owner, counts, minlength=batch.num_rows).astype(np.int64))
+    distinct, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+    sizes = np.concatenate(sizes)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    group = table["group"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    marked = np.zeros(len(distinct), np.int32)
+    left, right = [], []
+    for asking in np.flatnonzero(table["asks"].to_numpy()):
+        own = codes[starts[asking] : ends[asking]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[codes], starts)
+        marked[own] = 0
+        similar = common / (sizes + sizes[asking] - common) >= threshold
+        joined, first = np.unique(np.where(similar, group, group[asking]), return_index=True)
+        for other, place in zip(joined, first):
+            if other != group[asking]:
+                left.append(asking)
+                right.append(place)
+        group[np.isin(group, joined)] = group[asking]
+    ids = table["id"].combine_chunks()
+    return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})

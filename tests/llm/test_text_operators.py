@@ -33,16 +33,8 @@ def by_id(df):
     return {row.doc_id: row for row in df.collect()}
 
 
-def test_near_duplicates_match_brute_force(spark):
-    texts = odd_texts()
-    for seed in range(6):
-        original = words(200, seed)
-        texts.append(" ".join(original))
-        for edits in (1, 4, 30):
-            changed = list(original)
-            for place in random.Random(edits).sample(range(200), edits):
-                changed[place] = "new"
-            texts.append(" ".join(changed))
+def brute_force_groups(texts):
+    """The smallest place among the texts that each one is linked to."""
     bags = []
     for text in texts:
         parts = (text or "").split()
@@ -56,8 +48,38 @@ def test_near_duplicates_match_brute_force(spark):
             if total and common >= 0.8 * total:
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return group
+
+
+def edited(original, edits, seed):
+    """A text with so many of its words replaced by others."""
+    changed = list(original)
+    for place in random.Random(seed).sample(range(len(original)), edits):
+        changed[place] = f"new{seed}"
+    return " ".join(changed)
+
+
+def test_near_duplicates_match_brute_force(spark):
+    texts = odd_texts()
+    for seed in range(6):
+        original = words(200, seed)
+        texts.append(" ".join(original))
+        texts += [edited(original, edits, edits) for edits in (1, 4, 30)]
+    found = by_id(near_duplicates.group_near_duplicates(documents(spark, texts)))
+    assert [found[i].class_id for i in range(len(texts))] == brute_force_groups(texts)
+
+
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    """Copies whose similarities lie around the threshold form several groups in one bucket."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 3)
+    monkeypatch.setattr(near_duplicates, "LEAST_YIELD", 1.0)
+    monkeypatch.setattr(near_duplicates, "SIDE_TEXTS", 9)
+    original = words(300, 3)
+    texts = [edited(original, 3 + seed % 5, seed) for seed in range(60)]
+    expected = brute_force_groups(texts)
+    assert 1 < len(set(expected)) < len(texts)
     found = by_id(near_duplicates.group_near_duplicates(documents(spark, texts)))
-    assert [found[i].class_id for i in range(len(texts))] == group
+    assert [found[i].class_id for i in range(len(texts))] == expected
 
 
 def test_signatures_estimate_weighted_similarity():
