@@ -4,10 +4,10 @@ Poisson processes, banded into candidates whose multiset overlap is then counted
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +19,10 @@ SHINGLE_WORDS = 5
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8**6)**24, less than 0.001.
 BANDS, BAND_ROWS = 24, 6
 
-#: Buckets of up to so many texts are compared whole; in larger ones each text meets about as many
-#: others in a round as a block holds.
-SMALL_BUCKET, BLOCK_TEXTS = 16, 4
-#: Rounds go on while at least this share of the compared pairs are found similar; whatever pairs of
-#: crowded buckets they leave are then compared inside tasks.
-LEAST_YIELD = 0.02
+#: Buckets of up to so many texts are compared by joins, larger ones inside tasks.
+SMALL_BUCKET = 16
 #: Texts and bytes that one side of a comparison inside a task holds, about.
 SIDE_TEXTS, SIDE_BYTES = 1000, 6 << 20
-#: Keys of two signature places each, by which crowded buckets are parted, one key a round.
-PARTS = 12
 
 _NEXT = np.uint64(0xD1342543DE82EF95)
 _UNIT = 1.0 / (1 << 53)
@@ -106,12 +100,6 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return mix(keys + np.arange(BANDS, dtype=np.uint64))
 
 
-def part_keys(signature: np.ndarray) -> np.ndarray:
-    """PARTS keys of two signature places each; texts of similarity s share one with s squared."""
-    bits = mix(signature.view(np.uint64)[:, : 2 * PARTS])
-    return (mix(bits[:, ::2] + bits[:, 1::2] * _NEXT) >> np.uint64(33)).astype(np.int32)
-
-
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of each pair of texts."""
     total = np.zeros(len(left))
@@ -135,52 +123,52 @@ def group_near_duplicates(
 
     Exact copies are first reduced to one text. Then each text is compared with one leader of every
     bucket it is in, which joins most groups at once. After that, only texts of different groups are
-    compared: all those of a small bucket, and those of a crowded one in blocks of texts that also
-    agree elsewhere in their signatures, dealt anew until hardly a pair is found similar. These
-    rounds join most of a crowded bucket. Its texts outside the largest group are at last compared
-    with all others in it, so that no link is lost. Texts without words, null ones included, are
-    groups of their own. Rows that repeat an id are one document. An empty table gives no rows.
+    compared: those of a small bucket by a join, those of a crowded one inside tasks that return no
+    more links than they join groups. A bucket too large for one task is first compared within parts;
+    then its texts outside the largest group are compared with those of the other parts, so that no
+    link is lost. Texts without words, null ones included, are groups of their own. Rows that repeat
+    an id are one document. An empty table gives no rows.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     chosen = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            signed = signatures(batch["text"])
-            keys, parts = band_keys(signed), part_keys(signed)
+            keys = band_keys(signatures(batch["text"]))
             bounds = np.arange(len(keys) + 1, dtype=np.int32) * BANDS
             bands = pa.ListArray.from_arrays(bounds, keys.view(np.int64).ravel())
-            part_bounds = np.arange(len(keys) + 1, dtype=np.int32) * PARTS
-            parts = pa.ListArray.from_arrays(part_bounds, parts.ravel())
+            size = pc.binary_length(batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["same"], bands, parts], ["id", "same", "bands", "parts"]
+                [batch["id"], batch["same"], size, bands], ["id", "same", "bytes", "bands"]
             )
 
     exact = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     worded = chosen.where(F.col("text").rlike(r"[^ \t-\r]")).withColumn("same", exact)
-    columns = f"id {kind}, same struct<a:long,b:long>, bands array<long>, parts array<int>"
+    columns = f"id {kind}, same struct<a:long,b:long>, bytes long, bands array<long>"
     signed = settle(worded.mapInArrow(sign, columns))
-    copies = signed.groupBy("same").agg(F.min(F.struct("id", "bands", "parts")).alias("first"))
+    copies = signed.groupBy("same").agg(F.min(F.struct("id", "bytes", "bands")).alias("first"))
     texts = settle(copies.select("same", "first.*"))
-    banded = texts.select("id", "parts", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
-    members = settle(banded.join(shared, "band"))
+    banded = texts.select("id", "bytes", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(
+        F.count("*").alias("texts"), parts_of(F.count("*"), F.sum("bytes")).alias("parts")
+    )
+    members = settle(banded.join(shared.where("texts > 1"), "band"))
     wanted = members.select("id").distinct()
     candidates = settle(chosen.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
 
     first = settle(similar_pairs(leader_pairs(members), candidates, threshold, kind))
     groups = settle(connected_components(first))
+    small = in_groups(members.where(F.col("texts") <= SMALL_BUCKET), groups)
+    found = similar_pairs(small_bucket_pairs(small), candidates, threshold, kind)
     crowded = members.where(F.col("texts") > SMALL_BUCKET)
-    for turn in count():
-        pairs = settle(block_pairs(crowded if turn else members, groups, turn))
-        found = settle(similar_pairs(pairs, candidates, threshold, kind))
-        links = found.count()
-        if links:
-            groups = settle(connected_components(with_links(groups, found)))
-        if links <= LEAST_YIELD * pairs.count():
-            break
-    rest = settle(remaining_links(crowded, groups, candidates, threshold, kind))
-    groups = settle(connected_components(with_links(groups, rest)))
+    part = F.xxhash64("band", F.pmod(F.xxhash64("id"), "parts"))
+    within = in_groups(crowded.withColumn("band", part), groups)
+    found = found.unionByName(crowded_links(within, candidates, threshold, kind))
+    groups = settle(connected_components(with_links(groups, found)))
+    divided = crowded.where("parts > 1")
+    if not divided.isEmpty():
+        found = crowded_links(in_groups(divided, groups), candidates, threshold, kind)
+        groups = settle(connected_components(with_links(groups, found)))
 
     grouped = texts.join(groups, "id", "left").select(
         "same", F.coalesce("group", "id").alias("class_id")
@@ -195,6 +183,13 @@ def with_links(groups: DataFrame, found: DataFrame) -> DataFrame:
     return groups.select(F.col("id").alias("a"), F.col("group").alias("b")).unionByName(found)
 
 
+def in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets with the group that each belongs to so far."""
+    return members.select("id", "bytes", "band").join(groups, "id", "left").select(
+        "id", "bytes", "band", F.coalesce("group", "id").alias("group")
+    )
+
+
 def leader_pairs(members: DataFrame) -> DataFrame:
     """Each text of a bucket with the bucket's smallest id."""
     leaders = members.groupBy("band").agg(F.min("id").alias("a"))
@@ -202,33 +197,13 @@ def leader_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("a <> b").distinct()
 
 
-def block_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """The pairs of texts of different groups within each block. A bucket of up to SMALL_BUCKET texts
-    is one block. Others are parted by the turn's key, and what is still crowded at random."""
-    placed = members.join(groups, "id", "left").select(
-        "id",
-        F.coalesce("group", "id").alias("group"),
-        "band",
-        "texts",
-        F.when(F.col("texts") > SMALL_BUCKET, F.get("parts", F.lit(turn % PARTS)))
-        .otherwise(F.lit(0))
-        .alias("part"),
-    )
-    mixed = placed.groupBy("band", "part").agg(
-        F.min("group").alias("low"),
-        F.max("group").alias("high"),
-        F.when(F.max("texts") > SMALL_BUCKET, F.ceil(F.count("*") / BLOCK_TEXTS))
-        .otherwise(F.lit(1))
-        .alias("blocks"),
-    )
-    dealt = placed.join(mixed.where("low < high"), ["band", "part"]).select(
-        "band", "part", "id", "group",
-        F.pmod(F.xxhash64(F.lit(turn), "id"), "blocks").alias("block"),
-    )
-    left, right = dealt.alias("x"), dealt.alias("y")
-    same_block = F.expr("x.band = y.band and x.part = y.part and x.block = y.block")
-    apart = F.expr("x.id < y.id and x.group <> y.group")
-    return left.join(right, same_block & apart).select(
+def small_bucket_pairs(placed: DataFrame) -> DataFrame:
+    """The pairs of texts of different groups within each bucket."""
+    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    open_ones = placed.join(mixed.where("low < high").select("band"), "band")
+    left, right = open_ones.alias("x"), open_ones.alias("y")
+    apart = F.expr("x.band = y.band and x.id < y.id and x.group <> y.group")
+    return left.join(right, apart).select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b")
     ).distinct()
 
@@ -248,37 +223,41 @@ def similar_pairs(
     return pairs.join(left, "a").join(right, "b").mapInArrow(verify, f"a {kind}, b {kind}")
 
 
-def remaining_links(
-    members: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float, kind: str
+def crowded_links(
+    placed: DataFrame, texts: DataFrame, threshold: float, kind: str
 ) -> DataFrame:
     """Links that join all groups of a bucket that hold similar texts. Each text outside the bucket's
-    largest group is compared with all others; both sides are dealt into parts of bounded size, and
-    each pair of parts is one piece of work that returns no more links than it has groups."""
-    sizes = texts.select("id", F.octet_length("text").cast("long").alias("bytes"))
-    placed = members.select("id", "band").join(groups, "id", "left").join(sizes, "id")
-    placed = settle(placed.withColumn("group", F.coalesce("group", "id")))
+    largest group asks all others. Both the asking and the asked are dealt into parts of bounded
+    size, and each pair of parts is one piece of work."""
     grouped = placed.groupBy("band", "group").agg(
         F.count("*").alias("texts"), F.sum("bytes").alias("bytes")
     )
     largest = F.max(F.struct("texts", "bytes", "group"))
+    asking = F.sum("texts") - largest["texts"], F.sum("bytes") - largest["bytes"]
     buckets = grouped.groupBy("band").agg(
         largest["group"].alias("largest"),
         parts_of(F.sum("texts"), F.sum("bytes")).alias("parts"),
-        parts_of(F.sum("texts") - largest["texts"], F.sum("bytes") - largest["bytes"]).alias("turns"),
+        parts_of(*asking).alias("turns"),
     )
-    mixed = placed.join(buckets.where("turns > 0"), "band")
     dealt = F.xxhash64("id")
-    others = mixed.select(
-        "band", "id", "group", F.lit(False).alias("asks"),
-        F.pmod(dealt, "parts").alias("part"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"),
+    mixed = placed.join(buckets.where("turns > 0"), "band").select(
+        "band", "id", "group", "parts", "turns",
+        (F.col("group") != F.col("largest")).alias("asks"),
+        F.pmod(dealt, "parts").alias("own_part"),
+        F.pmod(dealt, "turns").alias("own_turn"),
+    )
+    zero = F.lit(0).cast("long")
+    asked = mixed.withColumn("turn", F.explode(F.sequence(zero, F.col("turns") - 1))).select(
+        "band", F.col("own_part").alias("part"), "turn", "id", "group",
+        (F.col("asks") & (F.col("turn") == F.col("own_turn"))).alias("asks"),
     )
-    asking = mixed.where("group <> largest").select(
-        "band", "id", "group", F.lit(True).alias("asks"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-        F.pmod(dealt, "turns").alias("turn"),
+    elsewhere = (
+        mixed.where("asks and parts > 1")
+        .withColumn("part", F.explode(F.sequence(zero, F.col("parts") - 1)))
+        .where("part <> own_part")
+        .select("band", "part", F.col("own_turn").alias("turn"), "id", "group", "asks")
     )
-    work = others.unionByName(asking).join(texts, "id")
+    work = asked.unionByName(elsewhere).join(texts, "id")
 
     def compare(table: pa.Table) -> pa.Table:
         return joining_links(table, threshold)
@@ -287,6 +266,7 @@ def remaining_links(
 
 
 def parts_of(texts: Column, size: Column) -> Column:
+    """How many sides of a comparison so many texts and bytes fill."""
     return F.ceil(F.greatest(texts / SIDE_TEXTS, size / SIDE_BYTES))
 
 

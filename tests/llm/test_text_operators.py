@@ -72,7 +72,6 @@ def test_near_duplicates_match_brute_force(spark):
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     """Copies whose similarities lie around the threshold form several groups in one bucket."""
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 3)
-    monkeypatch.setattr(near_duplicates, "LEAST_YIELD", 1.0)
     monkeypatch.setattr(near_duplicates, "SIDE_TEXTS", 9)
     original = words(300, 3)
     texts = [edited(original, 3 + seed % 5, seed) for seed in range(60)]
