@@ -75,19 +75,6 @@ def feature_layout(vocabulary: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     return plain.unionByName(blocks)
 
 
-def fit_indexer(training: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
-                keep_unseen: bool = False) -> PipelineModel:
-    """Only the label indices, in one pass; a one-valued column is allowed here (its one label
-    takes index 0 and, being last, no slot)."""
-    indexer = StringIndexer(
-        inputCols=list(spec.categorical),
-        outputCols=[index_column(c) for c in spec.categorical],
-        stringOrderType="frequencyDesc",
-        handleInvalid="keep" if keep_unseen else "error",
-    ).fit(training)
-    return PipelineModel(stages=[indexer])
-
-
 def fit_encoders(training: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
                  keep_unseen: bool = False) -> PipelineModel:
     """Fit the indexers on all given rows in one pass, then the encoder and assembler.
@@ -143,35 +130,32 @@ def num_features(model: PipelineModel, spec: FeatureSpec = DEFAULT_SPEC,
     return len(layout_of(model, spec, keep_unseen))
 
 
-def index_categories(encoders: PipelineModel, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
+def index_categories(vocabulary: DataFrame, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
                      keep=("src_file", "src_line")) -> DataFrame:
-    """Each row's label index per categorical column, as doubles."""
-    indexed = encoders.stages[0].transform(rows)
-    return indexed.select(*keep, *[index_column(c) for c in spec.categorical])
+    """Each row's label index per categorical column, as doubles.
 
+    The vocabulary is joined once for each column, so pass a written one; Spark broadcasts its
+    columns where they are small.
+    """
+    for c in spec.categorical:
+        labels = vocabulary.filter(F.col("column") == c).select(
+            F.col("label").alias(c), F.col("idx").cast("double").alias(index_column(c))
+        )
+        rows = rows.join(labels, c, "left")
+    return rows.select(*keep, *[index_column(c) for c in spec.categorical])
 
-def one_hot_slots(encoders: PipelineModel, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
+
+def one_hot_slots(vocabulary: DataFrame, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
                   keep=("src_file", "src_line")) -> DataFrame:
     """Long form (keep..., column, hot_slot): the slot set to 1 in each column's block, or NULL.
 
     The last-indexed label of a column sets no slot.
     """
-    layout = layout_of(encoders, spec)
-    offsets, widths = {}, {}
-    for slot, c, _ in layout:
-        if c in spec.categorical:
-            offsets.setdefault(c, slot)
-            widths[c] = widths.get(c, 0) + 1
-    indexed = encoders.stages[0].transform(rows)
-    hot = {
-        c: F.when(
-            F.col(index_column(c)) < widths.get(c, 0),
-            F.lit(offsets.get(c, 0)) + F.col(index_column(c)).cast("int"),
-        ).cast("int")
-        for c in spec.categorical
-    }
-    wide = indexed.select(*keep, *[v.alias(c) for c, v in hot.items()])
-    return wide.unpivot(list(keep), list(spec.categorical), "column", "hot_slot")
+    slots = feature_layout(vocabulary, spec).filter(F.col("label").isNotNull())
+    stacked = stack_labels(rows, spec.categorical, keep)
+    return stacked.join(slots, ["column", "label"], "left").select(
+        *keep, "column", F.col("slot").alias("hot_slot")
+    )
 
 
 def assemble_features(encoders: PipelineModel, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,

@@ -21,8 +21,8 @@ BUCKETS = 10_000
 
 
 def _as_list(keys) -> list[Column]:
-    if isinstance(keys, Column):
-        return [keys]
+    if isinstance(keys, (Column, str)):
+        keys = [keys]
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
@@ -62,6 +62,21 @@ def train_test_split(df: DataFrame, keys, weights=(0.8, 0.2), seed: int = 1234,
     return df.withColumn(column, subset_of(keys, list(weights), ["train", "test"], seed, method))
 
 
+def fitted_weights(df: DataFrame, keys, weights=(0.8, 0.2), seed: int = 1234,
+                   method: str = "xxhash64") -> tuple[float, float]:
+    """Weights whose split of these rows comes nearest to the wanted one. In a small table the
+    buckets are filled unevenly; their counts, BUCKETS at most, decide where to part them."""
+    bucket = hash_bucket(keys, seed, method).alias("bucket")
+    counts = df.groupBy(bucket).count().orderBy("bucket").collect()
+    wanted = sum(row["count"] for row in counts) * weights[0] / sum(weights)
+    bound, off, reached = weights[0] / sum(weights), wanted, 0
+    for row in counts:
+        reached += row["count"]
+        if abs(reached - wanted) < off:
+            bound, off = (row["bucket"] + 1) / BUCKETS, abs(reached - wanted)
+    return bound, 1 - bound
+
+
 def employment_key() -> list[Column]:
     """Key of a CSV employment row: its file and line."""
     return [F.col("src_file"), F.col("src_line")]

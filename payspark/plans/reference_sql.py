@@ -435,7 +435,43 @@ UNPACK_REQUESTS = f"""
 SELECT request_id, position, {", ".join(_REQUIRED)} FROM ({ELEMENTS}) AS e
 """
 
+PUBLISH_MARKET_RATES = f"""
+WITH employment_rows AS (SELECT DISTINCT * FROM main.employment_rows),
+rates AS (SELECT speciality, country, CAST(rate_per_hour AS DOUBLE) AS rate FROM ({USABLE_ROWS}) AS u)
+SELECT speciality, country, count(*) AS n,
+  quantile_disc(rate, 0.25) AS rate_p25, quantile_disc(rate, 0.5) AS rate_p50,
+  quantile_disc(rate, 0.75) AS rate_p75, 160 * quantile_disc(rate, 0.5) AS salary_p50
+FROM rates GROUP BY CUBE (speciality, country)
+"""
+
+_NUMBERS = ["age", "experience_years_it", "team_size"]
+
+
+def _share_up_to(side: str, column: str, value: str) -> str:
+    return f"(SELECT avg(CAST({column} <= {value} AS INTEGER)) FROM {side})"
+
+
+def _share_of(side: str, column: str, value: str) -> str:
+    return f"(SELECT avg(CAST(CAST({column} AS VARCHAR) = {value} AS INTEGER)) FROM {side})"
+
+
+def _drift(column: str) -> str:
+    share, total = (_share_up_to, "max({})") if column in _NUMBERS else (_share_of, "sum({}) / 2")
+    text = column if column in _NUMBERS else f"CAST({column} AS VARCHAR)"
+    apart = total.format(f"abs({share('usable', column, 'v')} - {share('profiles', column, 'v')})")
+    return f"""SELECT '{column}' AS "column",
+  (SELECT count(*) FROM profiles WHERE {column} IS NULL) AS n_missing,
+  (SELECT {apart} FROM (SELECT {text} AS v FROM usable UNION SELECT {text} FROM profiles) AS d
+   WHERE v IS NOT NULL) AS drift"""
+
+
+MEASURE_PROFILE_DRIFT = f"WITH usable AS ({USABLE_ROWS}) " + " UNION ALL ".join(
+    _drift(c) for c in [*_CATEGORICAL, *_PLAIN]
+)
+
 STATEMENTS = {
+    "publish_market_rates": PUBLISH_MARKET_RATES,
+    "measure_profile_drift": MEASURE_PROFILE_DRIFT,
     "cast_columns": CAST_COLUMNS,
     "drop_unused_columns": DROP_UNUSED_COLUMNS,
     "load_employments": LOAD_EMPLOYMENTS,

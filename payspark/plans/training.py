@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as feat
-from ..operators.split import employment_key, train_test_split as keyed_split
+from ..operators.split import employment_key, fitted_weights, train_test_split as keyed_split
 from ..operators.training import heldout_error, train_forest
 from ..schema import DEFAULT_SPEC, INSERT_SCHEMA
 from ..functions.casting import boolean_text
@@ -108,6 +108,13 @@ def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.category_vocabulary(context.usable_rows(spark, tables_dir))
 
 
+def written_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vocabulary as a table of its own, for jobs that read it several times."""
+    path = new_work_dir(spark, "vocabulary")
+    category_vocabulary(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each slot of the feature vector means."""
     return feat.feature_layout(category_vocabulary(spark, tables_dir))
@@ -116,14 +123,14 @@ def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable row's label indices, from the training vocabulary."""
     rows = context.usable_rows(spark, tables_dir)
-    return feat.index_categories(feat.fit_indexer(rows), rows)
+    return feat.index_categories(written_vocabulary(spark, tables_dir), rows)
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable row's hot slot per categorical column: NULL for the last-indexed label, and
     for every row of a column that holds a single label (its block is empty)."""
     rows = context.usable_rows(spark, tables_dir)
-    return feat.one_hot_slots(feat.fit_indexer(rows), rows)
+    return feat.one_hot_slots(written_vocabulary(spark, tables_dir), rows)
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +182,8 @@ def retrain_with_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows_path = f"{work}/training_rows"
     csv_rows.unionByName(inserts).write.parquet(rows_path)
     rows = spark.read.parquet(rows_path)
-    trained = train_forest(rows, [F.col("row_key")], DEFAULT_SPEC)
+    weights = fitted_weights(rows, "row_key")
+    trained = train_forest(rows, [F.col("row_key")], DEFAULT_SPEC, weights=weights)
     save_fitted_model(trained.model, model_path)
     context.remember(spark, tables_dir, trained, model_path)
     n_inserts = rows.filter(F.col("src_file").isNull()).count()

@@ -1,26 +1,44 @@
-"""Saving and loading the fitted encoders and forest as one PipelineModel folder."""
+"""Saving and loading the fitted encoders and forest together.
+
+A model path holds one folder for each model saved to it, and the table `saved` that lists those
+completely written. A new model counts from the moment it is listed: if saving fails before, the
+model before it stays in use.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ..errors import ModelNotFoundError, ModelNotSavedError
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Write the model, replacing any model at the path. Call it only after a successful fit."""
+    """Write the model and make it the one in use at the path. Call it only after a successful fit."""
+    name = uuid.uuid4().hex
+    entry = SparkSession.active().range(1).select(
+        F.lit(name).alias("model"), F.current_timestamp().alias("saved_at")
+    )
     try:
-        model.write().overwrite().save(path)
+        model.write().save(f"{path}/{name}")
+        entry.write.mode("append").parquet(f"{path}/saved")
     except (Py4JJavaError, CapturedException) as exc:
         raise ModelNotSavedError(path) from exc
     return path
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved model; a path without one is an error naming the path."""
+    """Load the model saved last; a path without one is an error naming the path."""
     try:
-        return PipelineModel.load(path)
-    except Exception as exc:
+        saved = SparkSession.active().read.parquet(f"{path}/saved")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise ModelNotFoundError(path) from exc
+    return PipelineModel.load(f"{path}/{saved.agg(F.max_by('model', 'saved_at')).first()[0]}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payspark.errors import OneValuedColumnError
 from payspark.operators.features import (category_vocabulary, feature_layout, fit_encoders,
-                                         fit_indexer, layout_of, one_hot_slots)
+                                         index_categories, layout_of, one_hot_slots)
 from payspark.schema import FeatureSpec
 
 SPEC = FeatureSpec(numeric=("n",), flags=(), categorical=("c", "d"), label="y")
@@ -33,7 +33,7 @@ def test_layout_table_matches_fitted_model(spark):
     table = sorted(tuple(r) for r in feature_layout(category_vocabulary(rows, SPEC), SPEC).collect())
     assert table == layout_of(model, SPEC)
     hot = {(r.src_file, r.column): r.hot_slot
-           for r in one_hot_slots(model, rows, SPEC).collect()}
+           for r in one_hot_slots(category_vocabulary(rows, SPEC), rows, SPEC).collect()}
     assert hot[("2", "c")] is None  # 'b' has the last index: no slot
 
 
@@ -46,6 +46,13 @@ def test_one_valued_column_is_named(spark):
 
 def test_one_valued_column_has_an_empty_block(spark):
     rows = _rows(spark, ["a", "b", "a"]).withColumn("d", F.lit("only"))
-    hot = one_hot_slots(fit_indexer(rows, SPEC), rows, SPEC)
+    hot = one_hot_slots(category_vocabulary(rows, SPEC), rows, SPEC)
     assert hot.filter(F.col("column") == "d").filter(F.col("hot_slot").isNotNull()).count() == 0
     assert hot.filter(F.col("column") == "c").filter(F.col("hot_slot").isNotNull()).count() == 2
+
+
+def test_indices_equal_those_of_the_fitted_model(spark):
+    rows = _rows(spark, ["z", "z", "b", "a", "B"])
+    fitted = fit_encoders(rows, SPEC).stages[0].transform(rows).select("src_file", "c_index", "d_index")
+    joined = index_categories(category_vocabulary(rows, SPEC), rows, SPEC, keep=["src_file"])
+    assert sorted(joined.collect()) == sorted(fitted.collect())

@@ -1,10 +1,13 @@
 """Training, splitting and evaluation laws on the shared tables."""
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from payspark.operators.split import employment_key, train_test_split
+from payspark.operators.split import employment_key, fitted_weights, train_test_split
 from payspark.plans import context, training
+from payspark.sources.models import load_model, save_model
 
 
 def test_split_is_repeatable_whatever_the_partitioning(spark, sf01):
@@ -94,3 +97,25 @@ def test_unseen_labels_set_no_slot(spark, sf001):
     unseen = rows.limit(1).withColumn("country", F.lit("Atlantis"))
     encoded = kept.model.stages[1].transform(kept.model.stages[0].transform(unseen)).first()
     assert encoded.country_index_onehot.numNonzeros() == 0
+
+
+def test_fitted_weights_meet_the_share_in_small_tables(spark):
+    for seed in range(5):
+        rows = spark.range(40)
+        weights = fitted_weights(rows, "id", seed=seed)
+        split = train_test_split(rows, "id", weights, seed)
+        assert split.filter("subset = 'train'").count() == 32
+    assert fitted_weights(spark.range(0), "id") == pytest.approx((0.8, 0.2))
+
+
+def test_a_failed_save_keeps_the_model_in_use(spark, scratch):
+    """The second model cannot be written, as one of its stages is none."""
+    rows = spark.createDataFrame([("a",), ("b",), ("b",)], "c string")
+    path = f"{scratch}/model"
+    first = StringIndexer(inputCol="c", outputCol="first").fit(rows)
+    save_model(PipelineModel([first]), path)
+    with pytest.raises(Exception):
+        save_model(PipelineModel([first, None]), path)
+    assert load_model(path).stages[0].getOutputCol() == "first"
+    save_model(PipelineModel([first.copy().setOutputCol("second")]), path)
+    assert load_model(path).stages[0].getOutputCol() == "second"
