@@ -55,17 +55,36 @@ def reach(length: int) -> int:
     return 1 << max(length // 3, 1).bit_length() - 1
 
 
+def text_pieces(bounds: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
+    """Stretches [from, to) of bytes to work on: whole texts of up to CHUNK bytes together, or
+    CHUNK windows of a longer one. Where a text is cut depends on nothing but the text."""
+    text = 0
+    while text < len(bounds) - 1:
+        first = int(bounds[text])
+        after = int(np.searchsorted(bounds, first + CHUNK, side="right")) - 1
+        if after > text:
+            yield first, int(bounds[after])
+        else:
+            after, end = text + 1, int(bounds[text + 1])
+            for start in range(first, end - length + 1, CHUNK):
+                yield start, min(start + CHUNK + length - 1, end)
+        text = after
+
+
 def window_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple]:
     """Runs of neighbouring windows of `length` bytes that are filed under the same string.
 
-    Yields for each chunk of the data: the hashes of that string and of the run's whole text, and
-    the run's first and last window. Each window that lies within one text is in exactly one run.
+    Yields for each piece of the data: the hashes of that string and of the run's whole text, and
+    the run's first and last window. Each window that lies within one text is in exactly one run,
+    and a text has the same runs whatever other texts come with it.
     """
     choice = reach(length)
     size = length - choice + 1
     low = np.uint64(CHUNK * 2 - 1)
-    for first in range(0, len(data) - length + 1, CHUNK):
-        hashes = Hashes(data[first : first + CHUNK + length - 1])
+    for first, end in text_pieces(bounds, length):
+        if end - first < length:
+            continue
+        hashes = Hashes(data[first:end])
         grams = hashes.all_of(size)
         least = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
         span = 1

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payspark.llm import class_lm, html_text, language, near_duplicates, quality, repeats, toxicity
+from payspark.llm.text_batches import flat_bytes
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, spans int"
 
@@ -114,6 +115,24 @@ def test_repeats_match_brute_force(spark, monkeypatch, most_sorted):
         assert sum(end - start for start, end in found[place].removed) == covered.sum()
 
 
+def test_runs_do_not_depend_on_batches(monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK", 1 << 10)
+    texts = [" ".join(words(count, count)) for count in (50, 3, 120, 700, 90, 1, 400, 60)] + [""]
+
+    def runs(size):
+        found = []
+        for start in range(0, len(texts), size):
+            data, bounds = flat_bytes(pa.array(texts[start : start + size]))
+            for core, whole, first, last in repeats.window_runs(data, bounds, 40):
+                text = np.searchsorted(bounds, first, side="right") - 1
+                found += zip(text + start, first - bounds[text], last - first, core, whole)
+        return sorted(found)
+
+    windows = sum(max(len(text) - 39, 0) for text in texts)
+    assert sum(run[2] + 1 for run in runs(1)) == windows
+    assert runs(1) == runs(2) == runs(3) == runs(len(texts))
+
+
 def test_buckets_are_refined_to_the_whole_length():
     data = np.frombuffer(("abcd" * 30 + "x" + "abcd" * 30).encode(), np.uint8)
     buckets = repeats.refine_buckets(data, 50)
