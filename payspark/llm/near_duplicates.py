@@ -16,6 +16,8 @@ from .settle import settle
 from .text_batches import hash_words, mix, powers, split_words, text_slices
 
 SHINGLE_WORDS = 5
+#: Matches texts with a word.
+WORDED = r"[^ \t-\r]"
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8**6)**24, less than 0.001.
 BANDS, BAND_ROWS = 24, 6
 
@@ -114,23 +116,30 @@ def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
     return common / np.maximum(total - common, 1)
 
 
-def group_near_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8
-) -> DataFrame:
-    """One row (id, class_id) for each document: documents linked by a weighted Jaccard similarity
-    of `threshold` or more over five-word shingles, directly or through others, share the smallest
-    id among them as class_id.
+def text_key(doc_id: str, text: str) -> Column:
+    """What a row shares with its exact copies. A text without words is only like others of its id."""
+    words = F.coalesce(F.col(text).rlike(WORDED), F.lit(False))
+    return F.struct(
+        F.when(words, F.xxhash64(text)).otherwise(F.xxhash64(doc_id)).alias("a"),
+        F.when(words, F.xxhash64(F.lit(1), text)).otherwise(F.lit(0)).alias("b"),
+    )
+
+
+def group_texts(docs: DataFrame, doc_id: str, text: str, threshold: float) -> DataFrame:
+    """(same, id, group) for each distinct text with words: its `text_key`, the smallest id among
+    its copies, null if none has one, and a number that it shares with the texts of its group.
 
     Exact copies are first reduced to one text. Then each text is compared with one leader of every
     bucket it is in, which joins most groups at once. After that, only texts of different groups are
     compared: those of a small bucket by a join, those of a crowded one inside tasks that return no
     more links than they join groups. A bucket too large for one task is first compared within parts;
     then its texts outside the largest group are compared with those of the other parts, so that no
-    link is lost. Texts without words, null ones included, are groups of their own. Rows that repeat
-    an id are one document. An empty table gives no rows.
+    link is lost.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
-    chosen = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    chosen = docs.select(
+        F.col(doc_id).alias("name"), F.col(text).alias("text"), text_key(doc_id, text).alias("same")
+    ).where(F.col("text").rlike(WORDED))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -139,43 +148,62 @@ def group_near_duplicates(
             bands = pa.ListArray.from_arrays(bounds, keys.view(np.int64).ravel())
             size = pc.binary_length(batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["same"], size, bands], ["id", "same", "bytes", "bands"]
+                [batch["name"], batch["same"], size, bands], ["name", "same", "bytes", "bands"]
             )
 
-    exact = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    worded = chosen.where(F.col("text").rlike(r"[^ \t-\r]")).withColumn("same", exact)
-    columns = f"id {kind}, same struct<a:long,b:long>, bytes long, bands array<long>"
-    signed = settle(worded.mapInArrow(sign, columns))
-    copies = signed.groupBy("same").agg(F.min(F.struct("id", "bytes", "bands")).alias("first"))
-    texts = settle(copies.select("same", "first.*"))
+    columns = f"name {kind}, same struct<a:long,b:long>, bytes long, bands array<long>"
+    signed = chosen.mapInArrow(sign, columns)
+    named_first = F.struct(F.col("name").isNull().alias("unnamed"), "name", "bytes", "bands")
+    copies = signed.groupBy("same").agg(F.min(named_first).alias("first"))
+    texts = settle(copies.select(F.monotonically_increasing_id().alias("id"), "same", "first.*"))
     banded = texts.select("id", "bytes", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(
         F.count("*").alias("texts"), parts_of(F.count("*"), F.sum("bytes")).alias("parts")
     )
     members = settle(banded.join(shared.where("texts > 1"), "band"))
-    wanted = members.select("id").distinct()
-    candidates = settle(chosen.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
-
-    first = settle(similar_pairs(leader_pairs(members), candidates, threshold, kind))
+    wanted = texts.join(members.select("id").distinct(), "id").select("id", "name", "same")
+    named = chosen.join(wanted, ["name", "same"]).select("id", "text").dropDuplicates(["id"])
+    # Any number of rows can lack an id: their copies are reduced before they meet.
+    unnamed = chosen.where("name is null").select("same", "text").dropDuplicates(["same"])
+    unnamed = unnamed.join(wanted.where("name is null"), "same").select("id", "text")
+    candidates = settle(named.unionByName(unnamed))
+
+    first = settle(similar_pairs(leader_pairs(members), candidates, threshold))
     groups = settle(connected_components(first))
     small = in_groups(members.where(F.col("texts") <= SMALL_BUCKET), groups)
-    found = similar_pairs(small_bucket_pairs(small), candidates, threshold, kind)
+    found = similar_pairs(small_bucket_pairs(small), candidates, threshold)
     crowded = members.where(F.col("texts") > SMALL_BUCKET)
     part = F.xxhash64("band", F.pmod(F.xxhash64("id"), "parts"))
     within = in_groups(crowded.withColumn("band", part), groups)
-    found = found.unionByName(crowded_links(within, candidates, threshold, kind))
+    found = found.unionByName(crowded_links(within, candidates, threshold))
     groups = settle(connected_components(with_links(groups, found)))
     divided = crowded.where("parts > 1")
     if not divided.isEmpty():
-        found = crowded_links(in_groups(divided, groups), candidates, threshold, kind)
+        found = crowded_links(in_groups(divided, groups), candidates, threshold)
         groups = settle(connected_components(with_links(groups, found)))
+    return texts.join(groups, "id", "left").select(
+        "same", F.col("name").alias("id"), F.coalesce("group", "id").alias("group")
+    )
+
 
-    grouped = texts.join(groups, "id", "left").select(
-        "same", F.coalesce("group", "id").alias("class_id")
+def group_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8
+) -> DataFrame:
+    """One row (id, class_id) for each row: documents linked by a weighted Jaccard similarity of
+    `threshold` or more over five-word shingles, directly or through others, share the smallest id
+    among them as class_id.
+
+    Rows without an id are grouped by their text like all others; class_id is null only where no
+    document of a group has an id. Texts without words, null ones included, are groups of their
+    own. Rows that repeat an id are each grouped by their own text. An empty table gives no rows.
+    """
+    texts = settle(group_texts(docs, doc_id, text, threshold))
+    classes = texts.groupBy("group").agg(F.min("id").alias("class_id"))
+    classed = texts.join(classes, "group").select("same", "class_id")
+    rows = docs.select(F.col(doc_id).alias("id"), text_key(doc_id, text).alias("same"))
+    return rows.join(classed, "same", "left").select(
+        F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id")
     )
-    classed = signed.select("id", "same").join(grouped, "same").select("id", "class_id")
-    every = chosen.select("id").join(classed.distinct(), "id", "left")
-    return every.select(F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"))
 
 
 def with_links(groups: DataFrame, found: DataFrame) -> DataFrame:
@@ -209,7 +237,7 @@ def small_bucket_pairs(placed: DataFrame) -> DataFrame:
 
 
 def similar_pairs(
-    pairs: DataFrame, texts: DataFrame, threshold: float, kind: str
+    pairs: DataFrame, texts: DataFrame, threshold: float
 ) -> DataFrame:
     """Those pairs (a, b) of ids whose texts overlap enough."""
 
@@ -220,11 +248,11 @@ def similar_pairs(
 
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(verify, f"a {kind}, b {kind}")
+    return pairs.join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long")
 
 
 def crowded_links(
-    placed: DataFrame, texts: DataFrame, threshold: float, kind: str
+    placed: DataFrame, texts: DataFrame, threshold: float
 ) -> DataFrame:
     """Links that join all groups of a bucket that hold similar texts. Each text outside the bucket's
     largest group asks all others. Both the asking and the asked are dealt into parts of bounded
@@ -262,7 +290,7 @@ def crowded_links(
     def compare(table: pa.Table) -> pa.Table:
         return joining_links(table, threshold)
 
-    return work.groupBy("band", "part", "turn").applyInArrow(compare, f"a {kind}, b {kind}")
+    return work.groupBy("band", "part", "turn").applyInArrow(compare, "a long, b long")
 
 
 def parts_of(texts: Column, size: Column) -> Column:

@@ -82,6 +82,15 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert [found[i].class_id for i in range(len(texts))] == expected
 
 
+def test_copies_without_an_id_stay_in_their_group(spark):
+    original = words(200, 1)
+    copy, near, alone = " ".join(original), edited(original, 2, 5), " ".join(words(200, 2))
+    rows = [(7, copy), (None, copy), (9, copy), (8, near), (None, near), (None, alone), (5, None)]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    classes = Counter((row.doc_id, row.class_id) for row in found.collect())
+    assert classes == {(7, 7): 1, (8, 7): 1, (9, 7): 1, (None, 7): 2, (None, None): 1, (5, 5): 1}
+
+
 def test_signatures_estimate_weighted_similarity():
     left, right = [], []
     for seed in range(150):
