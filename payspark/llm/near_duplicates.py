@@ -206,6 +206,23 @@ def group_near_duplicates(
     )
 
 
+def keep_one_of_each(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8
+) -> DataFrame:
+    """Exactly one row of each group of near duplicates, the one with the smallest id; a row
+    without an id only where no document of the group has one. Repeated rows are reduced to one,
+    also those of texts without words."""
+    texts = settle(group_texts(docs, doc_id, text, threshold))
+    smallest = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "same")).alias("first")
+    kept = texts.groupBy("group").agg(smallest).select("first.same")
+    dropped = texts.select("same").join(kept, "same", "left_anti")
+    row = F.struct(*(f"`{name}`" for name in docs.columns)).alias("row")
+    order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"))
+    rows = docs.select(text_key(doc_id, text).alias("same"), order.alias("order"), row)
+    single = rows.groupBy("same").agg(F.min_by("row", "order").alias("row"))
+    return single.join(dropped, "same", "left_anti").select("row.*")
+
+
 def with_links(groups: DataFrame, found: DataFrame) -> DataFrame:
     """New links, and for each group links that stand for those that made it."""
     return groups.select(F.col("id").alias("a"), F.col("group").alias("b")).unionByName(found)

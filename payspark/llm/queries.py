@@ -143,10 +143,9 @@ def identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Documents without their near duplicates: of each group the smallest id stays."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    dropped = groups.where("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without their near duplicates and repeated rows: of each group the smallest id
+    stays, once."""
+    return near_duplicates.keep_one_of_each(docs)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

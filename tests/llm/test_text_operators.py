@@ -91,6 +91,15 @@ def test_copies_without_an_id_stay_in_their_group(spark):
     assert classes == {(7, 7): 1, (8, 7): 1, (9, 7): 1, (None, 7): 2, (None, None): 1, (5, 5): 1}
 
 
+def test_one_row_of_each_group_stays(spark):
+    original = words(200, 1)
+    copy, near, alone = " ".join(original), edited(original, 2, 5), " ".join(words(200, 2))
+    rows = [(7, copy), (7, copy), (None, copy), (8, near), (None, alone), (None, alone), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(row) for row in near_duplicates.keep_one_of_each(docs).collect()]
+    assert Counter(kept) == Counter([(7, copy), (None, alone), (5, "")])
+
+
 def test_signatures_estimate_weighted_similarity():
     left, right = [], []
     for seed in range(150):
