@@ -146,16 +146,34 @@ def first_label(block: Block) -> bool | None:
     return True if size >= LONG and dense else None
 
 
+def labels_by_length(blocks: list[Block], labels: list[bool | None]) -> list[bool | None]:
+    """First labels where no block has the stop words looked for, as in other languages: the long
+    blocks among the undecided are main text, or else those that are not short, or else all of them
+    if they are long together."""
+    sizes = [len(block.text) for block, label in zip(blocks, labels) if label is None]
+    longest = max(sizes, default=0)
+    if longest <= SHORT and sum(sizes) < LONG:
+        return labels
+    least = LONG if longest >= LONG else SHORT + 1 if longest > SHORT else 0
+    return [
+        True if label is None and len(block.text) >= least else label
+        for block, label in zip(blocks, labels)
+    ]
+
+
 def main_text(html: str | None) -> str:
     """The page's main blocks in order, joined by line breaks; empty if there is none."""
     blocks = page_blocks(html or "")
-    if any(block.place == "main" for block in blocks):
+    unlinked = {"main": 0, "page": 0, "furniture": 0}
+    for block in blocks:
+        unlinked[block.place] += len(block.text) - block.linked
+    beyond = unlinked["main"] > unlinked["page"]
+    if beyond:
         # The page says where its article is; what surrounds it is not a neighbour.
         blocks = [block for block in blocks if block.place == "main"]
-        beyond = True
-    else:
-        beyond = False
     labels = [first_label(block) for block in blocks]
+    if True not in labels:
+        labels = labels_by_length(blocks, labels)
     ahead, nearest = (beyond, len(blocks)), []
     for place in range(len(blocks) - 1, -1, -1):
         if labels[place] is not None:

@@ -245,6 +245,18 @@ def test_main_text_of_pages():
         assert isinstance(html_text.main_text(odd), str)
 
 
+def test_main_text_in_other_languages_and_places():
+    czech = "Starosta oznámil, že most přes řeku zůstane zavřený až do konce příštího měsíce. " * 2
+    menu = "<ul><li><a href='/'>Domů</a><li><a href='/m'>Mapa</a></ul>"
+    assert html_text.main_text(f"<body>{menu}<p>{czech}</p>{menu}</body>") == czech.strip()
+    short = [f"Řekl jsem mu to už {n}krát." for n in range(10, 20)]
+    page = f"<body>{menu}{''.join(f'<p>{line}</p>' for line in short)}</body>"
+    assert html_text.main_text(page) == "\n".join(short)
+    story = "It is the story of a man who was not at home when they came for him. " * 3
+    teasers = "<article><a href='/1'>Another story</a> today</article>" * 3
+    assert html_text.main_text(f"<body><div>{story}</div>{teasers}</body>") == story.strip()
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     assert near_duplicates.group_near_duplicates(none).count() == 0
