@@ -185,6 +185,18 @@ def test_thresholds_follow_the_source(spark):
     assert [found[i].kept for i in range(61)] == [True] * 60 + [False]
 
 
+def test_a_source_full_of_junk_does_not_excuse_it(spark):
+    """The junk is made up: words with symbols, in a third of one source's texts."""
+    rows = []
+    for place in range(900):
+        junk = place < 300 and place % 3 == 0
+        text = " ".join(w + "%" * junk for w in words(60, place))
+        rows.append((place, text, "aa" if place < 600 else "bb", "bad" if place < 300 else "good"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = by_id(quality.judge_quality(docs))
+    assert [i for i in range(900) if not found[i].kept] == list(range(0, 300, 3))
+
+
 def test_class_model_scores(spark):
     texts = odd_texts() + [" ".join(random.Random(s).choices(words(40, 3), k=90)) for s in range(40)]
     learns = F.col("doc_id") % 4 != 0
