@@ -9,10 +9,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payspark.session import read_table
+from payspark.session import new_work_dir, read_table
 
-from . import class_lm, html_text, language, mixing, near_duplicates, nearest, packing, quality
-from . import repeats, toxicity
+from . import class_lm, divergence, hard_negatives, html_text, language, mixing, near_duplicates
+from . import nearest, packing, quality, repeats, token_files, toxicity
 
 #: The kinds of source that the corpus is mixed from. The tables name none, so the sources are
 #: dealt to them by the last digit of their names.
@@ -133,6 +133,29 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def negatives_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding. The labels follow the vectors closely, so every
+    seventh row takes the next label: only then do rows of other labels come near."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    embeddings = read_table(spark, tables_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and checksum in the corpus's token files, read back from them."""
+    docs = read_table(spark, tables_dir, "documents")
+    folder = new_work_dir(spark, "token-files")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(docs, folder, vocabulary, end_id=2)
+    found = token_files.read_token_files(spark, folder, docs.schema["doc_id"].dataType.simpleString())
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in the terms they use, and by which terms."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
 def identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     """Documents whose language the model can tell, learnt from those with a known one."""
     model = language.train_language_model(docs)
