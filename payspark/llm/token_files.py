@@ -12,6 +12,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +26,45 @@ from .text_batches import split_words, text_slices
 
 #: Ids that a task reads at a time; a longer document is read by itself.
 READ_IDS = 1 << 20
+#: Words whose ids a process remembers; beyond them it starts anew.
+KNOWN_WORDS = 400_000
 
 
-@cache
-def load_tokenizer(vocabulary: str):
-    """One tokenizer per process and file. Spark runs a task on each core, so it starts no threads."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes word by word and remembers the words it met. Spark runs a task on each core, so it
+    starts no threads."""
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.known: dict[str, list[int]] = {}
 
-    return Tokenizer.from_file(vocabulary)
+    def ids_of(self, words: list[str]) -> list[list[int]]:
+        """The ids of distinct words."""
+        new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, words
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, (found.ids for found in encoded)))
+        return [self.known[word] for word in words]
+
+
+@cache
+def load_encoder(vocabulary: str) -> WordEncoder:
+    """One encoder per process and file."""
+    return WordEncoder(vocabulary)
 
 
-def encode_words(texts: pa.Array, tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, each closed by `end_id`, and the bounds of each text's ids. Every distinct
-    word is encoded once, so no token may hold or depend on white space."""
+def encode_texts(texts: pa.Array, encoder: WordEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, each closed by `end_id`, and the bounds of each text's ids. Words are encoded
+    by themselves, so no token may hold or depend on white space."""
     words, firsts = split_words(texts)
     coded = words.dictionary_encode()
-    encoded = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-    lists = [found.ids for found in encoded]
-    lists.append([end_id])
-    sizes = np.array([len(ids) for ids in lists], np.int64)
-    flat = np.concatenate([np.asarray(ids, np.uint32) for ids in lists])
+    lists = [*encoder.ids_of(coded.dictionary.to_pylist()), [end_id]]
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    flat = np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))
     # The closing id is one more word behind the last one of each text.
     word = np.insert(coded.indices.to_numpy().astype(np.int64), firsts[1:], len(lists) - 1)
     lengths = sizes[word]
@@ -83,11 +102,11 @@ def write_token_files(
     `vocabulary` must be reachable from every executor. Each attempt of a task writes files of its
     own, and only those of finished tasks are listed.
     """
-    narrow = load_tokenizer(vocabulary).get_vocab_size() <= 1 << 16 and end_id < 1 << 16
+    narrow = load_encoder(vocabulary).tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16
     kind = np.dtype("<u2" if narrow else "<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(vocabulary)
+        encoder = load_encoder(vocabulary)
         system, path = open_folder(folder)
         name, total, documents = uuid.uuid4().hex, 0, 0
         slices = text_slices(batches)
@@ -104,7 +123,7 @@ def write_token_files(
         ):
             offsets_file.write(np.zeros(1, "<i8").tobytes())
             while first is not None:
-                ids, bounds = encode_words(first["text"], tokenizer, end_id)
+                ids, bounds = encode_texts(first["text"], encoder, end_id)
                 ids_file.write(ids.astype(kind).tobytes())
                 offsets_file.write((bounds[1:] + total).astype("<i8").tobytes())
                 names_writer.write_batch(pa.record_batch([first["id"]], schema=names))

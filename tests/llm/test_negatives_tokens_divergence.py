@@ -70,6 +70,7 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch):
 def test_token_files_give_back_every_id(spark, scratch, monkeypatch):
     tokenizers = pytest.importorskip("tokenizers")
     monkeypatch.setattr(token_files, "READ_IDS", 500)
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 12)
     reference = tokenizers.Tokenizer.from_file(VOCABULARY)
     rng = random.Random(1)
     parts = ["The", "ab,", "it's", "été", "é", "ΟΔΟΣ", "\n", " x", "<|endoftext|>", "東京。"]
