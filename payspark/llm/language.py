@@ -153,7 +153,8 @@ def train_language_model(
     """Fit on at most `per_language` documents of each language, each of at most `max_chars`
     characters; rows with a null text or language are left out."""
     label = F.col(language) if isinstance(language, str) else language
-    return fit_languages(labelled_sample(docs, doc_id, text, label, per_language, max_chars))
+    labels = docs.where(F.length(text) <= max_chars).select(F.col(doc_id).alias("id"), label.alias("label"))
+    return fit_languages(labelled_sample(docs, labels, doc_id, text, per_language, max_chars))
 
 
 def identify_language(

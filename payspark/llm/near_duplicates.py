@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -212,15 +212,26 @@ def keep_one_of_each(
     """Exactly one row of each group of near duplicates, the one with the smallest id; a row
     without an id only where no document of the group has one. Repeated rows are reduced to one,
     also those of texts without words."""
-    texts = settle(group_texts(docs, doc_id, text, threshold))
+    texts = group_texts(docs, doc_id, text, threshold)
     smallest = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "same")).alias("first")
-    kept = texts.groupBy("group").agg(smallest).select("first.same")
-    dropped = texts.select("same").join(kept, "same", "left_anti")
+    kept = settle(texts.groupBy("group").agg(smallest).select("first.same", "first.id"))
     row = F.struct(*(f"`{name}`" for name in docs.columns)).alias("row")
-    order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"))
-    rows = docs.select(text_key(doc_id, text).alias("same"), order.alias("order"), row)
-    single = rows.groupBy("same").agg(F.min_by("row", "order").alias("row"))
-    return single.join(dropped, "same", "left_anti").select("row.*")
+    rows = docs.select(
+        text_key(doc_id, text).alias("same"), F.col(doc_id).alias("id"), row,
+        F.coalesce(F.col(text).rlike(WORDED), F.lit(False)).alias("worded"),
+    )
+    repeats = Window.partitionBy("same", "id").orderBy("same")
+    named = (
+        rows.where("worded and id is not null")
+        .join(kept, ["same", "id"], "left_semi")
+        .withColumn("repeat", F.row_number().over(repeats))
+        .where("repeat = 1")
+    )
+    # Any number of rows can lack an id or words: they are reduced before they meet.
+    others = rows.where("not worded or id is null").dropDuplicates(["same"])
+    unnamed = others.where("worded").join(kept.where("id is null"), "same", "left_semi")
+    found = [part.select("row.*") for part in (named, unnamed, others.where("not worded"))]
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def with_links(groups: DataFrame, found: DataFrame) -> DataFrame:

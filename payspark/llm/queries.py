@@ -92,10 +92,10 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; one fold of three is held out of training."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = fold("doc_id", 3) == 1
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id")
-    model = toxicity.train_toxicity_model(labelled, F.col("toxic"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    labels = labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    model = toxicity.train_toxicity_model(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

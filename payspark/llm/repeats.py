@@ -204,22 +204,40 @@ def refine_buckets(data: np.ndarray, length: int) -> np.ndarray:
     """Bucket number of the `length` bytes at each place, equal for equal bytes; places with fewer
     bytes left are compared as if zeros followed.
 
-    Starts with buckets of four bytes. Each step sorts places by their own bucket and the one at
-    the end of what is sorted so far, which doubles the sorted length.
+    Starts with buckets of four bytes, numbered by their place in sorted order. Each step splits the
+    buckets that still hold several places by the bucket at the end of what is sorted so far, which
+    doubles the sorted length; the first part of a split bucket keeps its number, and buckets of one
+    place are never touched again.
     """
     padded = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.uint32)
     gram = sum(padded[i : i + len(data)] << np.uint32(24 - 8 * i) for i in range(4))
-    buckets = np.unique(gram, return_inverse=True)[1].astype(np.int64) + 1
+    buckets = np.zeros(len(data), np.int64)
+    open_places = split_buckets(buckets, np.arange(len(data)), gram.astype(np.int64))
     done = min(4, length)
-    while done < length:
+    while done < length and len(open_places):
         ahead = min(done, length - done)
-        later = np.zeros_like(buckets)
-        later[:-ahead or None] = buckets[ahead:]
-        buckets = np.unique(buckets << 32 | later, return_inverse=True)[1].astype(np.int64) + 1
+        later = open_places + ahead
+        inside = later < len(data)
+        pointers = np.where(inside, buckets[np.where(inside, later, 0)], -1)
+        open_places = split_buckets(buckets, open_places, pointers)
         done += ahead
     return buckets
 
 
+def split_buckets(buckets: np.ndarray, places: np.ndarray, pointers: np.ndarray) -> np.ndarray:
+    """Split the buckets that hold `places` by their pointers, and return the places that still share
+    one. `places` are all members of their buckets."""
+    order = np.lexsort((pointers, buckets[places]))
+    places, pointers, old = places[order], pointers[order], buckets[places[order]]
+    new_bucket = np.append(True, old[1:] != old[:-1])[: len(old)]
+    new_part = new_bucket | np.append(True, pointers[1:] != pointers[:-1])[: len(old)]
+    at = np.arange(len(places))
+    start = np.maximum.accumulate(np.where(new_part, at, 0))
+    buckets[places] = old + start - np.maximum.accumulate(np.where(new_bucket, at, 0))
+    sizes = np.diff(np.append(np.flatnonzero(new_part), len(places)))
+    return places[np.repeat(sizes > 1, sizes)]
+
+
 def repeated_windows(parts: list[bytes], length: int) -> list[np.ndarray]:
     """For each part, which of its windows occur in another part or again in the same one."""
     data = np.frombuffer(b"".join(parts), np.uint8)
@@ -244,10 +262,18 @@ def sort_files(parts: DataFrame, length: int) -> DataFrame:
             if held["part"].map(len).sum() > 2 * CHUNK:
                 whole = held["core"] != held["core"].iloc[-1]  # the last file may go on
                 if whole.any():
-                    yield marked(held[whole])
+                    yield from pieces(held[whole])
                     held = held[~whole]
         if len(held):
-            yield marked(held)
+            yield from pieces(held)
+
+    def pieces(held: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Whole files of about CHUNK bytes together, however many a batch holds."""
+        sizes = held["part"].map(len)
+        new_file = held["core"] != held["core"].shift()
+        file_start = (sizes.cumsum() - sizes).where(new_file).ffill()
+        for _, piece in held.groupby(file_start // CHUNK):
+            yield marked(piece)
 
     def marked(held: pd.DataFrame) -> pd.DataFrame:
         found = repeated_windows(held["part"].tolist(), length)

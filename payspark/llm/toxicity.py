@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .text_batches import byte_keys, flat_bytes, mix, powers, split_words, text_slices
@@ -179,15 +179,15 @@ def most_in_each(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 def train_toxicity_model(
     docs: DataFrame,
-    label: Column,
+    labels: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
     per_label: int = 1_000,
     max_chars: int = 8_000,
 ) -> ToxicityModel:
-    """Fit on at most `per_label` documents of each label (0 or 1; null: not labelled), each of at
-    most `max_chars` characters."""
-    return fit_toxicity(labelled_sample(docs, doc_id, text, label, per_label, max_chars))
+    """Fit on at most `per_label` documents of each label, each of at most `max_chars` characters.
+    `labels` holds (id, label): 0, 1, or null for documents that are not labelled."""
+    return fit_toxicity(labelled_sample(docs, labels, doc_id, text, per_label, max_chars))
 
 
 def score_toxicity(
