@@ -11,6 +11,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..errors import LookupTooLargeError
 from ..schema import DEFAULT_SPEC, FeatureSpec
 from .features import fit_encoders
 from .split import train_test_split
@@ -21,6 +22,23 @@ log = logging.getLogger("payspark")
 ROWS_PER_PARTITION = 20_000
 
 
+#: Labels of one column that the encoders may hold, about. They live on the driver and in the model.
+MOST_LABELS = 100_000
+
+
+@dataclass(frozen=True)
+class Split:
+    """How a model's rows were split into training and held-out ones."""
+
+    weights: tuple[float, float] = (0.8, 0.2)
+    seed: int = 1234
+    method: str = "xxhash64"
+
+    def of(self, rows: DataFrame, key) -> DataFrame:
+        """Add `subset` = 'train' or 'test'."""
+        return train_test_split(rows, key, self.weights, self.seed, method=self.method)
+
+
 @dataclass
 class TrainedModel:
     """A fitted PipelineModel (encoders and forest) and what was learned about it."""
@@ -30,6 +48,7 @@ class TrainedModel:
     keep_unseen: bool
     num_features: int
     num_trees: int
+    split: Split = Split()
     metrics: dict = field(default_factory=dict)
 
 
@@ -57,6 +76,17 @@ def heldout_error(scored: DataFrame, label: str = "label", prediction: str = "pr
     )
 
 
+def training_partitions(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> int:
+    """Partitions for a fit on these rows: one for each ROWS_PER_PARTITION, never by the size of the
+    cluster. Fails if a column holds more labels than the encoders should."""
+    labels = [F.approx_count_distinct(c).alias(c) for c in spec.categorical]
+    counts = rows.agg(F.count(F.lit(1)).alias("rows in all"), *labels).first()
+    for column in spec.categorical:
+        if counts[column] > MOST_LABELS:
+            raise LookupTooLargeError(f"labels of {column}", MOST_LABELS)
+    return max(1, -(-counts["rows in all"] // ROWS_PER_PARTITION))
+
+
 def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
                  num_trees: int = 1, seed: int = 1234, bootstrap: bool = True,
                  weights=(0.8, 0.2), split_seed: int = 1234, split_method: str = "xxhash64",
@@ -66,21 +96,19 @@ def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
 
     The encoders read no label, so fitting them before the split cannot leak it; it also keeps a
     rare category from breaking evaluation. The vectors are dealt round robin into `partitions`
-    partitions, by default one for each ROWS_PER_PARTITION rows, never by the size of the cluster:
-    MLlib draws its bootstrap samples per partition, so their number is part of what decides the
-    model, and it is logged with the fit. Only vectors, labels and subsets are persisted (memory,
+    partitions, by default those of `training_partitions`: MLlib draws its bootstrap samples per
+    partition, so their number is part of what decides the model, and it is logged with the fit. Only vectors, labels and subsets are persisted (memory,
     spilling to disk): the forest passes over them once per tree level and the evaluation once
     more. The split depends only on key and seed. Returns the encoders and forest as one
     PipelineModel.
     """
+    partitions = partitions or training_partitions(training, spec)
     encoders = fit_encoders(training, spec, keep_unseen)
     keys = [key] if isinstance(key, Column) else list(key)
-    partitions = partitions or max(1, -(-training.count() // ROWS_PER_PARTITION))
+    split = Split(tuple(weights), split_seed, split_method)
     labelled = training.withColumn("label", F.col(spec.label).cast("double"))
     assembled = (
-        train_test_split(
-            encoders.transform(labelled), keys, weights, split_seed, method=split_method
-        )
+        split.of(encoders.transform(labelled), keys)
         .select("features", "label", "subset")
         .repartition(partitions)
     )
@@ -111,5 +139,6 @@ def train_forest(training: DataFrame, key, spec: FeatureSpec = DEFAULT_SPEC, *,
         keep_unseen=keep_unseen,
         num_features=fitted.numFeatures,
         num_trees=trees if isinstance(trees, int) else num_trees,
+        split=split,
         metrics=metrics,
     )

@@ -7,6 +7,7 @@ keeps its model for the life of the process; `train_salary_model` always retrain
 from __future__ import annotations
 
 import threading
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ..operators.domains import Domains
 from ..operators.quality import TRAINING_COLUMNS, annotate_employments, training_rows
 from ..operators.split import employment_key
 from ..operators.training import TrainedModel, train_forest
-from ..session import new_work_dir, read_table
+from ..session import new_work_dir, read_table, table_path
 from ..sources.models import save_model
 
 _lock = threading.Lock()
@@ -51,13 +52,18 @@ def read_training_table(spark: SparkSession, out_dir: str, columns=TRAINING_COLU
     return training_rows(usable, columns=columns)
 
 
+def _version(spark: SparkSession, path: str):
+    """The files of a table as they are now. They are only listed: no column of theirs is read."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    return files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+
+
 def _key(spark, tables_dir, **settings):
-    """A model belongs to the files that it was trained on; rewritten tables get a new one."""
-    files = read_table(spark, tables_dir, "employment_rows").select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    )
-    version = files.agg(F.max(F.struct(*files.columns[::-1])), F.min(F.struct(*files.columns))).first()
-    return (id(spark), tables_dir.rstrip("/"), version, tuple(sorted(settings.items())))
+    """A model belongs to the rows and label lists that it was trained on; rewritten tables get a new
+    one."""
+    tables = [table_path(tables_dir, name) for name in ("employment_rows", "label_domains")]
+    versions = tuple(_version(spark, path) for path in tables)
+    return (id(spark), tables_dir.rstrip("/"), versions, tuple(sorted(settings.items())))
 
 
 def remember(spark, tables_dir, trained: TrainedModel, path: str, **settings) -> None:
@@ -89,5 +95,5 @@ def fit_and_save(spark: SparkSession, tables_dir: str, *, num_trees: int = 1,
         rows, employment_key(), num_trees=num_trees, weights=weights,
         keep_unseen=keep_unseen, bootstrap=bootstrap,
     )
-    path = save_model(trained.model, f"{work}/model")
+    path = save_model(trained.model, f"{work}/model", {"split": asdict(trained.split)})
     return trained, path

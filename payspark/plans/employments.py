@@ -100,10 +100,11 @@ def read_employments_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     return cast_mapped(read_employment_text(spark, csv_dir))
 
 
-def export_employments_csv(raw: DataFrame, csv_dir: str, reverse: bool = False) -> None:
+def export_employments_csv(raw: DataFrame, csv_dir: str, reverse: bool = False,
+                           mode: str = "error") -> None:
     """Write raw text employment rows as CSV files (optionally with columns reversed)."""
     cols = [c for c in raw.columns if c not in ("src_file", "src_line")]
     if reverse:
         cols = cols[::-1]
-    write_employments_csv(raw.select(*cols), csv_dir)
+    write_employments_csv(raw.select(*cols), csv_dir, mode)
 

@@ -435,6 +435,33 @@ UNPACK_REQUESTS = f"""
 SELECT request_id, position, {", ".join(_REQUIRED)} FROM ({ELEMENTS}) AS e
 """
 
+REPORT_REQUEST_TRAFFIC = """
+WITH requests AS (
+  SELECT request_id, any_value(body) AS body, any_value(received_at) AS received_at,
+    any_value(sent_at) AS sent_at, count(*) AS n
+  FROM scoring_requests GROUP BY request_id),
+checked AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.value') = 'ARRAY'
+            THEN json_array_length(body, '$.value') END AS profiles
+  FROM requests)
+SELECT date_trunc('hour', received_at) AS hour, count(*) AS n_requests,
+  CAST(sum(n - 1) AS BIGINT) AS n_copies, count(*) - count(profiles) AS n_malformed,
+  CAST(coalesce(sum(profiles), 0) AS BIGINT) AS n_profiles,
+  max((epoch_us(received_at) - epoch_us(sent_at)) / 1000000) AS max_delay_s
+FROM checked GROUP BY 1
+"""
+
+# what a store holds that takes in the inserts and the usable history
+EMPLOYMENT_STORE = f"""
+SELECT DISTINCT * FROM employment_inserts
+UNION ALL
+SELECT NULL, NULL, {_date('date_of_employment')}, t_age, CAST(t_rate_per_hour AS DOUBLE), sex, country,
+  t_experience_years_it, languages, speciality, core_programming_language, academic_title,
+  t_education_towards_it, company_country, company_type, work_form, t_team_size, team_type,
+  form_of_employment, t_full_time, t_paid_days_off, t_insurance, t_training_sessions
+FROM ({_ANNOTATED}) AS a WHERE len(errors) = 0
+"""
+
 PUBLISH_MARKET_RATES = f"""
 WITH employment_rows AS (SELECT DISTINCT * FROM main.employment_rows),
 rates AS (SELECT speciality, country, CAST(rate_per_hour AS DOUBLE) AS rate FROM ({USABLE_ROWS}) AS u)
@@ -470,6 +497,7 @@ MEASURE_PROFILE_DRIFT = f"WITH usable AS ({USABLE_ROWS}) " + " UNION ALL ".join(
 )
 
 STATEMENTS = {
+    "report_request_traffic": REPORT_REQUEST_TRAFFIC,
     "publish_market_rates": PUBLISH_MARKET_RATES,
     "measure_profile_drift": MEASURE_PROFILE_DRIFT,
     "cast_columns": CAST_COLUMNS,

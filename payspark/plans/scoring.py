@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ..functions.salary import monthly_salary as salary_of
 from ..operators import anchors, quality
+from ..operators.counterfactual import best_single_changes
 from ..operators.features import category_vocabulary, stack_labels
 from ..operators.scoring import as_model_input, score_profiles
-from ..schema import CATEGORICAL_COLUMNS
+from ..schema import CATEGORICAL_COLUMNS, DEFAULT_SPEC
 from ..session import new_work_dir, read_table
 from ..sources.models import load_model as load_saved_model
 from . import context
@@ -62,6 +63,26 @@ def attach_programmer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def find_best_single_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scored profile and enforced column, the single change of label that would raise the
+    predicted rate most. Profiles with equal features are worked out once."""
+    trained, _ = context.salary_model(spark, tables_dir)
+    features = [*DEFAULT_SPEC.plain, *DEFAULT_SPEC.categorical]
+    work = new_work_dir(spark, "single-changes")
+    scored = as_model_input(_scored(spark, tables_dir)).select("id", "submitted_at", *features)
+    scored.write.parquet(f"{work}/scored")
+    scored = spark.read.parquet(f"{work}/scored")
+    distinct = scored.select(*features).distinct()
+    distinct.withColumn("combination", F.monotonically_increasing_id()).write.parquet(f"{work}/distinct")
+    combinations = spark.read.parquet(f"{work}/distinct")
+    changes = best_single_changes(
+        combinations.withColumnRenamed("combination", "id"), trained.model,
+        context.domains(spark, tables_dir),
+    )
+    found = scored.join(combinations, features).select("id", "submitted_at", "combination")
+    return found.join(changes.withColumnRenamed("id", "combination"), "combination").drop("combination")
+
+
 def score_profiles_keep_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score accepted profiles with a model that keeps a slot per training label, so unseen
     labels score (as no slot) instead of being rejected."""

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as feat
 from ..operators.split import employment_key, fitted_weights, train_test_split as keyed_split
-from ..operators.training import heldout_error, train_forest
+from ..operators.training import Split, heldout_error, train_forest
+from ..operators.validation import cross_validate
 from ..schema import DEFAULT_SPEC, INSERT_SCHEMA
 from ..functions.casting import boolean_text
 from ..operators.domains import Domains
 from ..operators.quality import FEATURE_COLUMNS, TRAINING_COLUMNS
 from ..session import new_work_dir, read_table
 from ..sources.csv import read_employment_text
+from ..sources.models import describe_model
 from ..sources.models import load_model as load_saved_model
 from ..sources.models import save_model as save_fitted_model
 from . import context
@@ -60,8 +64,9 @@ def train_from_csv(
     """
     context.write_validated(read_employment_text(spark, csv_path), labels, validated_path)
     rows = context.read_training_table(spark, validated_path, FEATURE_COLUMNS)
-    trained = train_forest(rows, list(FEATURE_COLUMNS))
-    save_fitted_model(trained.model, model_path)
+    weights = fitted_weights(rows, list(FEATURE_COLUMNS))
+    trained = train_forest(rows, list(FEATURE_COLUMNS), weights=weights)
+    save_fitted_model(trained.model, model_path, {"split": asdict(trained.split)})
     read = spark.read.parquet(validated_path).count()
     counts = {"n_read": read, "n_rejected": read - trained.metrics["n_rows"]}
     return _summary(spark, trained, counts).select(
@@ -77,13 +82,28 @@ def train_salary_model_200_trees(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def evaluate_heldout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """n, mse and rmse of the trained model over its held-out rows."""
-    trained, _ = context.salary_model(spark, tables_dir)
-    rows = keyed_split(
-        context.usable_rows(spark, tables_dir), employment_key()
-    ).filter(F.col("subset") == "test")
-    scored = trained.model.transform(rows.withColumn("label", F.col("rate_per_hour").cast("double")))
-    return heldout_error(scored)
+    """n, mse and rmse of the saved model over the rows that were held out when it was fitted."""
+    _, path = context.salary_model(spark, tables_dir)
+    return evaluate_saved_model(path, context.usable_rows(spark, tables_dir), employment_key())
+
+
+def evaluate_saved_model(path: str, rows: DataFrame, key) -> DataFrame:
+    """n, mse and rmse of the model in use at a path, over those of its training rows that it was not
+    fitted to. The split is the one saved with the model."""
+    held_out = Split(**describe_model(path)["split"]).of(rows, key).filter(F.col("subset") == "test")
+    labelled = held_out.withColumn("label", F.col("rate_per_hour").cast("double"))
+    return heldout_error(load_saved_model(path).transform(labelled))
+
+
+def cross_validate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable row's rate as predicted by a model that never saw the row; five folds."""
+    work = new_work_dir(spark, "cross-validation")
+    context.write_validated(
+        context.raw_employments(spark, tables_dir), context.domains(spark, tables_dir),
+        f"{work}/validated",
+    )
+    rows = context.read_training_table(spark, f"{work}/validated")
+    return cross_validate(rows, employment_key(), f"{work}/predicted")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +190,8 @@ def insert_training_rows(inserts: DataFrame) -> DataFrame:
 
 def retrain_with_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retrain on usable CSV rows plus distinct inserted records; replace the saved model only
-    after the fit succeeds."""
+    after the fit succeeds. The model replaced is a copy of the trained one at a path of this job's
+    own, so that other jobs keep theirs."""
     csv_rows = context.usable_rows(spark, tables_dir).withColumn(
         "row_key", F.concat_ws(":", "src_file", F.col("src_line").cast("string"))
     )
@@ -178,14 +199,14 @@ def retrain_with_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "employment_inserts").select(*INSERT_SCHEMA.fieldNames())
     )
     work = new_work_dir(spark, "retrain")
-    _, model_path = context.salary_model(spark, tables_dir)
+    served, _ = context.salary_model(spark, tables_dir)
+    model_path = save_fitted_model(served.model, f"{work}/model", {"split": asdict(served.split)})
     rows_path = f"{work}/training_rows"
     csv_rows.unionByName(inserts).write.parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     weights = fitted_weights(rows, "row_key")
     trained = train_forest(rows, [F.col("row_key")], DEFAULT_SPEC, weights=weights)
-    save_fitted_model(trained.model, model_path)
-    context.remember(spark, tables_dir, trained, model_path)
+    save_fitted_model(trained.model, model_path, {"split": asdict(trained.split)})
     n_inserts = rows.filter(F.col("src_file").isNull()).count()
     return _summary(spark, trained, {"n_inserts": n_inserts}).select(
         "n_rows", "n_inserts", "n_train", "n_test", "num_features", "mse"

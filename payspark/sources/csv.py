@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..errors import DatasetNotFoundError
 from ..operators.employments import cast_columns, require_columns
@@ -33,28 +33,39 @@ def read_employment_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The CSV files under a path, by their header line."""
+    """The CSV files under a path, by their header line. Of each file only that line is read. The paths
+    returned can be read as they are, whatever characters they hold."""
     try:
-        lines = spark.read.text(path)
+        files = spark.read.text(path).inputFiles()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise DatasetNotFoundError(path) from exc
         raise
-    headers = (
-        lines.where("_metadata.file_block_start = 0")
-        .select("value", F.col("_metadata.file_path").alias("file"))
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("value", "line").alias("header"))
-    )
     found = defaultdict(list)
-    for row in headers.collect():
-        found[row.header].append(row.file)
+    for file in files:
+        name, header = first_line(spark, file)
+        if header is not None:
+            found[header].append(re.sub(r"([\\\[\]{}*?])", r"\\\1", name))
     if not found:
         raise DatasetNotFoundError(path)
     return found
 
 
+def first_line(spark: SparkSession, file: str) -> tuple[str, str | None]:
+    """The plain path of a file that Spark lists as an encoded address, and its first line; None if the
+    file is empty."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    reader = jvm.java.io.BufferedReader(
+        jvm.java.io.InputStreamReader(path.getFileSystem(settings).open(path), "UTF-8")
+    )
+    try:
+        return path.toString(), reader.readLine()
+    finally:
+        reader.close()
+
+
 def read_employments(spark: SparkSession, path: str) -> DataFrame:
     """Read employment CSV files and cast the mapped columns (failing on absent ones)."""
     return cast_columns(read_employment_text(spark, path))

@@ -7,6 +7,7 @@ model before it stays in use.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from ..errors import ModelNotFoundError, ModelNotSavedError
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Write the model and make it the one in use at the path. Call it only after a successful fit."""
+def save_model(model: PipelineModel, path: str, about: dict | None = None) -> str:
+    """Write the model and make it the one in use at the path. Call it only after a successful fit.
+    `about` is what `describe_model` gives back, such as how the rows were split."""
     name = uuid.uuid4().hex
     entry = SparkSession.active().range(1).select(
-        F.lit(name).alias("model"), F.current_timestamp().alias("saved_at")
+        F.lit(name).alias("model"), F.current_timestamp().alias("saved_at"),
+        F.lit(json.dumps(about or {})).alias("about"),
     )
     try:
         model.write().save(f"{path}/{name}")
@@ -33,12 +36,21 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    """Load the model saved last; a path without one is an error naming the path."""
+def _in_use(path: str, column: str) -> str:
     try:
         saved = SparkSession.active().read.parquet(f"{path}/saved")
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         raise ModelNotFoundError(path) from exc
-    return PipelineModel.load(f"{path}/{saved.agg(F.max_by('model', 'saved_at')).first()[0]}")
+    return saved.agg(F.max_by(column, "saved_at")).first()[0]
+
+
+def load_model(path: str) -> PipelineModel:
+    """Load the model saved last; a path without one is an error naming the path."""
+    return PipelineModel.load(f"{path}/{_in_use(path, 'model')}")
+
+
+def describe_model(path: str) -> dict:
+    """What was saved about the model in use."""
+    return json.loads(_in_use(path, "about"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -40,6 +41,16 @@ def as_stream_path(path: str) -> str:
     return path
 
 
+def read_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """What the micro-batches wrote under `path` so far; no rows before the first one."""
+    try:
+        return spark.read.parquet(path).drop("batch")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, n: int | None):
     if n is None:
