@@ -77,26 +77,48 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
+def document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
+    """In how many of all texts each n-gram slot occurs, and how many texts there are. Each partition
+    adds up its own, so the driver receives one number for each slot."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros((1 << BITS) + 1, np.int64)
+        for batch in batches:
+            for one in batch["text"]:
+                seen[ngram_counts(one)[0]] += 1
+            seen[-1] += len(batch)
+        yield pd.DataFrame({"slot": np.flatnonzero(seen), "texts": seen[seen > 0]})
+
+    counts = docs.select(F.col(text).alias("text")).mapInPandas(count, "slot int, texts long")
+    found = np.zeros((1 << BITS) + 1)
+    for slot, texts in counts.groupBy("slot").agg(F.sum("texts")).collect():
+        found[slot] = texts
+    return found[:-1], int(found[-1])
+
+
 def fit_languages(
     rows: list[tuple[str, str]],
+    frequencies: tuple[np.ndarray, int] | None = None,
     epochs: int = 3,
     rate: float = 0.5,
     l1: float = 0.02,
     l2: float = 0.02,
     seed: int = 7,
 ) -> LanguageModel:
-    """Fit on (text, language) rows; every fifth row is kept back to set the temperature.
+    """Fit on (text, language) rows; every fifth row is kept back to set the temperature. The rarity of
+    n-grams comes from `frequencies`, by default from the rows themselves.
 
     Without rows the model knows no language and answers `und` to everything.
     """
     languages = sorted({language for _, language in rows})
-    counted = [ngram_counts(text) for text, _ in rows]
-    seen = np.zeros(1 << BITS)
-    for slots, _ in counted:
-        seen[slots] += 1
+    if frequencies is None:
+        seen = np.zeros(1 << BITS)
+        for text, _ in rows:
+            seen[ngram_counts(text)[0]] += 1
+        frequencies = seen, len(rows)
     model = LanguageModel(
         languages,
-        np.log((1 + len(rows)) / (1 + seen)) + 1,
+        np.log((1 + frequencies[1]) / (1 + frequencies[0])) + 1,
         np.zeros((1 << BITS, len(languages))),
     )
     order = np.random.default_rng(seed).permutation(len(rows))
@@ -151,10 +173,12 @@ def train_language_model(
     max_chars: int = 20_000,
 ) -> LanguageModel:
     """Fit on at most `per_language` documents of each language, each of at most `max_chars`
-    characters; rows with a null text or language are left out."""
+    characters; rows with a null text or language are left out. How rare an n-gram is, is counted over
+    all documents with a language."""
     label = F.col(language) if isinstance(language, str) else language
     labels = docs.where(F.length(text) <= max_chars).select(F.col(doc_id).alias("id"), label.alias("label"))
-    return fit_languages(labelled_sample(docs, labels, doc_id, text, per_language, max_chars))
+    rows = labelled_sample(docs, labels, doc_id, text, per_language, max_chars)
+    return fit_languages(rows, document_frequencies(docs.where(label.isNotNull()), text))
 
 
 def identify_language(

@@ -59,11 +59,11 @@ def mix_sources(
     budgets = settle(share_out(leaves, names, weights, budget_share, most_epochs))
     whole = F.floor(F.col("budget") / F.col("tokens")).cast("int")
     plan = budgets.where("tokens > 0").select(
-        *names, whole.alias("whole"), (F.col("budget") - whole * F.col("tokens")).alias("rest")
+        *names, whole.alias("mix whole"), (F.col("budget") - whole * F.col("tokens")).alias("rest")
     )
     cuts = beside(settle(prefix_ends(slim, slices, plan, names)))
-    in_prefix = F.coalesce(F.col("mix order") <= F.col("last"), F.lit(False))
-    copies = F.col("whole") + in_prefix.cast("int")
+    in_prefix = F.coalesce(F.col("mix order") <= F.col("mix last"), F.lit(False))
+    copies = F.col("mix whole") + in_prefix.cast("int")
     chosen = placed.join(cuts, names).withColumn("mix copies", copies).where("`mix copies` > 0")
     return chosen.withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), F.col("mix copies") - 1))
@@ -114,7 +114,7 @@ def share_out(
 def prefix_ends(
     slim: DataFrame, slices: DataFrame, plan: DataFrame, names: list[str]
 ) -> DataFrame:
-    """Leaves with `whole` epochs and the `last` hash of the prefix that fills their `rest`."""
+    """Leaves with `mix whole` epochs and `mix last`, the last hash of the prefix that fills their `rest`."""
     # Hashes are ordered as signed numbers, slices as unsigned ones; shift slices to agree.
     half = 1 << (SLICE_BITS - 1)
     signed = F.when(F.col("slice") >= half, F.col("slice") - 2 * half).otherwise(F.col("slice"))
@@ -124,9 +124,9 @@ def prefix_ends(
         slices.withColumn("end", F.sum("tokens").over(so_far))
         .join(plan, names)
         .where(F.col("end") > F.col("rest"))
-        .groupBy(*names, "whole", "rest")
+        .groupBy(*names, "mix whole", "rest")
         .agg(F.min(F.struct(signed.alias("at"), "slice", start.alias("start"))).alias("cut"))
-        .select(*names, "whole", "rest", "cut.slice", "cut.start", "cut.at")
+        .select(*names, "mix whole", "rest", "cut.slice", "cut.start", "cut.at")
     )
     ends = settle(ends)
     inside = slim.join(beside(ends), [*names, "slice"])
@@ -143,5 +143,5 @@ def prefix_ends(
     first = F.shiftleft(F.col("at").cast("long"), 64 - SLICE_BITS)
     before = F.when(F.col("at") == -half, F.lit(None)).otherwise(first - 1)
     return ends.join(fitting, names, "left").select(
-        *names, "whole", F.coalesce("last", before).alias("last")
+        *names, "mix whole", F.coalesce("last", before).alias("mix last")
     )

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product: multiprobe p-stable hashing.
 
 Vectors are extended by one component so that the largest inner product becomes the smallest
-distance. Gaussian projections cut space into cells, in several independent tables; each query
+distance; those of similar length share a scale, so that a few long ones do not blur the others. Gaussian projections cut space into cells, in several independent tables; each query
 visits its own cell and the neighbouring ones in the order in which they are likeliest to hold its
 nearest vectors, and everything found there is ranked by the exact product.
 """
@@ -20,18 +20,20 @@ from .settle import settle
 from .text_batches import mix, powers
 
 #: Vectors of one cell that are compared with its queries at a time.
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 2048
 
 
 class CellHash:
     """The cells of one table for vectors of one length."""
 
-    def __init__(self, table: int, size: int, hashes: int, width: float, longest: float) -> None:
+    def __init__(
+        self, table: int, size: int, band: int, hashes: int, width: float, longest: float
+    ) -> None:
         drawn = np.random.default_rng([table, size])
         self.directions = drawn.normal(size=(size + 1, hashes)) / (width * longest)
         self.shift = drawn.uniform(0, 1, hashes)
         self.steps = np.array(list(product((0, -1, 1), repeat=hashes)))
-        self.salt = mix(np.array([table * 65537 + size], np.uint64))
+        self.salt = mix(mix(np.array([table * 65537 + size], np.uint64)) + np.uint64(band + 5000))
 
     def place(self, extended: np.ndarray) -> np.ndarray:
         return extended @ self.directions + self.shift
@@ -98,29 +100,33 @@ def nearest_vectors(
         first.select("id", "vector", F.lit(False).alias("asks")).unionByName(queries)
     )
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") ** 2))
-    longest = rows.agg(F.max(norm)).first()[0] or 1.0
+    # One scale for each doubling of length, and at most some 2,000 of them in double precision.
+    band = F.round(F.log2(norm)).cast("int").alias("band")
+    longest = dict(rows.where("not asks").groupBy(band).agg(F.max(norm)).collect())
 
     def to_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for (size, asks), part in batch.groupby([batch["vector"].map(len), "asks"]):
                 data = stacked(part["vector"])
                 norms = np.linalg.norm(data, axis=1)
-                if asks:
-                    extended = np.column_stack([data * (longest / norms)[:, None], 0 * norms])
-                else:
-                    rest = np.sqrt(np.maximum(longest**2 - norms**2, 0))
-                    extended = np.column_stack([data, rest])
-                for table in range(tables):
-                    cells = CellHash(table, size, hashes, width, longest)
+                bands = np.round(np.log2(norms)).astype(int)
+                for band, table in product(longest, range(tables)):
+                    cells = CellHash(table, size, band, hashes, width, longest[band])
+                    own = np.full(len(part), True) if asks else bands == band
+                    if not own.any():
+                        continue
                     if asks:
-                        keys = cells.probes(extended, probes)
+                        scaled = data * (longest[band] / norms)[:, None]
+                        keys = cells.probes(np.column_stack([scaled, 0 * norms]), probes)
                     else:
+                        rest = np.sqrt(np.maximum(longest[band] ** 2 - norms[own] ** 2, 0))
+                        extended = np.column_stack([data[own], rest])
                         keys = cells.keys(np.floor(cells.place(extended)))[:, None]
                     yield pd.DataFrame(
                         {
                             "cell": keys.ravel(),
-                            "id": np.repeat(part["id"].to_numpy(), keys.shape[1]),
-                            "vector": part["vector"].repeat(keys.shape[1]).to_numpy(),
+                            "id": np.repeat(part["id"].to_numpy()[own], keys.shape[1]),
+                            "vector": part["vector"][own].repeat(keys.shape[1]).to_numpy(),
                             "asks": asks,
                         }
                     )
@@ -128,7 +134,14 @@ def nearest_vectors(
     kind = vectors.schema[vec_id].dataType.simpleString()
     numbers = vectors.schema[vector].dataType.simpleString()
     placed = rows.mapInPandas(to_cells, f"cell long, id {kind}, vector {numbers}, asks boolean")
-    found = in_shared_cells(placed, count + 1, kind).distinct()
+    found = settle(in_shared_cells(placed, count + 1, kind).distinct())
+    # Queries whose cells held too few vectors meet all vectors of their size, in blocks.
+    enough = found.groupBy("first").count().where(F.col("count") > count)
+    short = rows.where("asks").join(enough.select(F.col("first").alias("id")), "id", "left_anti")
+    if not short.isEmpty():
+        everyone = rows.where("not asks").unionByName(short)
+        one_cell = everyone.withColumn("cell", F.size("vector").cast("long"))
+        found = found.unionByName(in_shared_cells(one_cell, count + 1, kind)).distinct()
     answers = F.row_number().over(
         Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     )

@@ -26,6 +26,8 @@ WORD_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 END_ID = 0
+#: The special token of these vocabularies.
+END_OF_TEXT = "<|endoftext|>"
 
 _ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32])
 #: Bytes that can begin a space character outside ASCII, and those that can precede its last byte.
@@ -34,18 +36,19 @@ _WIDE_SPACE_BODY = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 
 
 class Encoder:
-    """Encodes with a vocabulary file of base64 byte strings and their ranks. Strings that look
-    like special tokens are ordinary text."""
+    """Encodes with a vocabulary file of base64 byte strings and their ranks. The id behind the last
+    rank is that of END_OF_TEXT where a text spells it out."""
 
     def __init__(self, ranks_file: str) -> None:
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        special = max(ranks.values()) + 1
         self.encoding = tiktoken.Encoding(
-            "ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: special}
         )
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes = np.full(special + 1, len(END_OF_TEXT), np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +66,11 @@ class Encoder:
         wide_end = (data[end] >= 0x80) & _WIDE_SPACE_BODY[data[end - 1]]
         plain[plain] = ~(_WIDE_SPACE_START[data[at + 1]] | _ASCII_SPACE[data[end]] | wide_end)
         joined, ends = flat_bytes(pieces.filter(pa.array(plain)))
-        many = np.asarray(self.encoding.encode_to_numpy(joined.tobytes().decode()))
+        many = np.asarray(self.encoding.encode_to_numpy(joined.tobytes().decode(), allowed_special="all"))
         token_ends = np.cumsum(self.token_bytes[many])
         counts = np.diff(np.searchsorted(token_ends, ends, side="right"))
         others = [
-            self.encoding.encode_ordinary(piece.decode())
+            self.encoding.encode(piece.decode(), allowed_special="all")
             for piece in pieces.filter(pa.array(~plain)).to_pylist()
         ]
         sizes = np.zeros(len(pieces), np.int64)

@@ -20,6 +20,7 @@ def test_mixture_meets_weights_and_hands_shortages_to_siblings(spark):
             rows.append((number, kind, lang, "w " * 10, 7))
             number += 1
     docs = spark.createDataFrame(rows, "doc_id long, kind string, lang string, text string, epoch int")
+    docs = docs.withColumns({name: F.lit(1) for name in ("whole", "last", "rest", "tokens", "slice")})
     levels = {"kind": F.col("kind"), "lang": F.col("lang")}
     mixed = mixing.mix_sources(
         docs, levels, {("b",): 3.0}, mixing.word_count("text"), budget_share=0.8, most_epochs=2
@@ -36,9 +37,8 @@ def test_mixture_meets_weights_and_hands_shortages_to_siblings(spark):
 def test_packing_keeps_every_id_in_place(spark):
     tokenizers = pytest.importorskip("tokenizers")
     reference = tokenizers.Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
-    reference.encode_special_tokens = True
     rng = random.Random(1)
-    texts = [None, "", "a  b\n\n c ", "é  x　 y", "<|endoftext|> a", "it's  'll"]
+    texts = [None, "", "a  b\n\n c ", "é  x　 y", "<|endoftext|> a", "a  <|endoftext|>b <|endoftext|>", "x <|endoftext|> y", "it's  'll"]
     texts += [" ".join(rng.choices(["the", "ab,", "\n", "été", "x1"], k=rng.randint(1, 900))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
     rows = packing.pack_documents(docs, RANKS, capacity=256, most_open=8).collect()
@@ -80,3 +80,25 @@ def test_nearest_vectors_against_brute_force(spark):
         assert [a.rank for a in answers] == list(range(1, 21))
         assert all(abs(a.score - scores[a.vec_id]) < 1e-9 for a in answers)
     assert hits >= 0.9 * 20 * len(found)
+
+
+def test_small_tables_give_every_candidate(spark):
+    vectors = np.random.default_rng(5).normal(size=(12, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(12, [1.0, 0.0]), (13, [-1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    answers = nearest.nearest_vectors(df, F.lit(True)).groupBy("query_id").count().collect()
+    assert {row.query_id: row["count"] for row in answers} == {**{i: 11 for i in range(12)}, 12: 1, 13: 1}
+    assert nearest.nearest_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_one_long_vector_hides_no_neighbours(spark):
+    vectors = np.random.default_rng(6).normal(size=(1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 20
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    hits = 0
+    for row in nearest.nearest_vectors(df, F.col("vec_id") % 50 == 0).collect():
+        scores = vectors @ vectors[row.query_id]
+        scores[row.query_id] = -np.inf
+        hits += scores[row.vec_id] >= np.sort(scores)[-20]
+    assert hits >= 0.9 * 20 * 30

@@ -275,3 +275,40 @@ def test_empty_tables(spark):
     assert repeats.remove_repeats(none).count() == 0
     assert quality.judge_quality(none).count() == 0
     assert class_lm.score_texts(none, F.lit(True)).count() == 0
+
+
+def test_limits_follow_exact_quantiles(spark):
+    """Two sources of one language whose texts repeat words to different degrees."""
+    rows = []
+    for place in range(600):
+        text = words(100, place)
+        if place % 3:
+            text += text[: 3 + place % (9 if place < 300 else 25)]
+        rows.append((place, " ".join(text), "aa", "low" if place < 300 else "high"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = by_id(quality.judge_quality(docs))
+    shares = np.array([found[i].n_repeat_words / found[i].n_words for i in range(600)])
+    sketches = spark.createDataFrame(
+        [(*row[2:], *[float(shares[row[0]])] * 4) for row in rows],
+        ["language", "source", *quality.TOLERANCE],
+    ).groupBy("language", "source").agg(
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(v).alias(v) for v in quality.TOLERANCE)
+    )
+    limits = {r.source: r.most_repeated_word_share for r in quality.upper_limits(sketches, 100).collect()}
+
+    def limit(values):
+        middle, high = np.quantile(values, [0.5, quality.UPPER])
+        return high + quality.SPREADS * (high - middle) + quality.TOLERANCE["repeated_word_share"]
+
+    assert limits["low"] == pytest.approx(min(limit(shares[:300]), limit(shares)), abs=0.1)
+    assert limits["high"] == pytest.approx(min(limit(shares[300:]), limit(shares)), abs=0.1)
+    assert limits["low"] < limits["high"]
+
+
+def test_document_frequencies_cover_all_texts(spark):
+    texts = odd_texts()
+    seen, count = language.document_frequencies(documents(spark, texts), "text")
+    expected = np.zeros(len(seen))
+    for text in texts:
+        expected[language.ngram_counts(text)[0]] += 1
+    assert count == len(texts) and (seen == expected).all()
