@@ -28,6 +28,8 @@ from .text_batches import split_words, text_slices
 READ_IDS = 1 << 20
 #: Words whose ids a process remembers; beyond them it starts anew.
 KNOWN_WORDS = 400_000
+#: Marks that often follow a word.
+PUNCTUATION = ".,;:!?"
 
 
 class WordEncoder:
@@ -39,15 +41,32 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, list[int]] = {"": []}
+        upper, lower = self.encode(["A", "a"])
+        self.folds_case = upper == lower
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [found.ids for found in encoded]
+
+    def parted(self, word: str) -> tuple[str, str]:
+        """A word of ASCII letters and the punctuation behind it, which share no token; other words stay
+        whole. Where the vocabulary folds case, so does the first part."""
+        stem = word.rstrip(PUNCTUATION)
+        if not (stem.isascii() and stem.isalpha()):
+            return word, ""
+        return stem.lower() if self.folds_case else stem, word[len(stem) :]
 
     def ids_of(self, words: list[str]) -> list[list[int]]:
         """The ids of distinct words."""
         new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (found.ids for found in encoded)))
+            self.known, new = {"": []}, words
+        parts = [self.parted(word) for word in new]
+        missing = [part for part in set(chain.from_iterable(parts)) if part not in self.known]
+        self.known.update(zip(missing, self.encode(missing)))
+        for word, (stem, tail) in zip(new, parts):
+            self.known[word] = self.known[stem] + self.known[tail] if tail else self.known[stem]
         return [self.known[word] for word in words]
 
 
@@ -59,7 +78,7 @@ def load_encoder(vocabulary: str) -> WordEncoder:
 
 def encode_texts(texts: pa.Array, encoder: WordEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each closed by `end_id`, and the bounds of each text's ids. Words are encoded
-    by themselves, so no token may hold or depend on white space."""
+    by themselves, so no token may hold or depend on white space, nor join letters to punctuation."""
     words, firsts = split_words(texts)
     coded = words.dictionary_encode()
     lists = [*encoder.ids_of(coded.dictionary.to_pylist()), [end_id]]
@@ -96,7 +115,8 @@ def write_token_files(
 ) -> None:
     """Write the ids of all texts to a new folder, in ascending order of `doc_id`, nulls first.
 
-    `vocabulary` is a tokenizer file whose tokens never hold white space; special tokens written out
+    `vocabulary` is a tokenizer file whose tokens hold no white space and no mix of letters and
+    punctuation, but for special tokens; special tokens written out
     in a text get their own ids. Null and empty texts hold `end_id` alone; repeated rows are written
     each time, next to one another; an empty table gives a folder without parts. `folder` and
     `vocabulary` must be reachable from every executor. Each attempt of a task writes files of its

@@ -73,7 +73,7 @@ def test_token_files_give_back_every_id(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 12)
     reference = tokenizers.Tokenizer.from_file(VOCABULARY)
     rng = random.Random(1)
-    parts = ["The", "ab,", "it's", "été", "é", "ΟΔΟΣ", "\n", " x", "<|endoftext|>", "東京。"]
+    parts = ["The", "ab,", "the...", "It's!", "don't", "?!", "a.b,", "X1.", "it's", "été", "é", "ΟΔΟΣ", "\n", " x", "<|endoftext|>", "東京。"]
     texts = [None, "", " \n", "a<|startoftext|>b", "́ a ́", "x" * 3000]
     texts += [" ".join(rng.choices(parts, k=rng.randint(1, 400))) for _ in range(80)]
     ids = rng.sample(range(-50, 1000), len(texts))
