@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..operators import employments as emp
 from ..operators import profiling
 from ..operators.quality import check_documented_domains as documented_domain_warnings
-from ..operators.quality import label_rejects
+from ..operators.quality import annotate_employments, label_rejects
+from ..operators.repair import repair_labels as repaired_rows
+from ..schema import MODEL_TEXT_COLUMNS
 from ..session import new_work_dir
 from ..sources.csv import read_employment_text, write_employments_csv
 from ..operators.employments import cast_columns as cast_mapped
@@ -74,6 +76,16 @@ def validate_employments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repair_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row's labels with misspelt ones repaired, and whether it is usable then."""
+    labels = context.domains(spark, tables_dir)
+    repaired = repaired_rows(context.raw_employments(spark, tables_dir), labels)
+    return annotate_employments(repaired, labels).select(
+        "src_file", "src_line", *[c for c in MODEL_TEXT_COLUMNS if c in labels.labels], "repaired",
+        "usable",
+    )
+
+
 def select_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usable rows, typed, education flag as text."""
     return context.usable_rows(spark, tables_dir)

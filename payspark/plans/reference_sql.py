@@ -496,7 +496,26 @@ MEASURE_PROFILE_DRIFT = f"WITH usable AS ({USABLE_ROWS}) " + " UNION ALL ".join(
     _drift(c) for c in [*_CATEGORICAL, *_PLAIN]
 )
 
+_PROFILE = ["date_of_employment", "age", "sex", "country", "experience_years_it", "languages", "speciality",
+            "core_programming_language", "academic_title", "education_towards_it", "company_country",
+            "company_type", "work_form", "team_size", "team_type", "form_of_employment", "full_time",
+            "paid_days_off", "insurance", "training_sessions"]
+
+PROFILE_HISTORY = f"""WITH submitted AS (
+  SELECT lower(id) AS id, submitted_at, {", ".join(_PROFILE)} FROM profiles
+  WHERE regexp_full_match(id, '[0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}')
+  QUALIFY row_number() OVER (PARTITION BY lower(id), submitted_at
+    ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in _PROFILE)}) = 1
+), begun AS (
+  SELECT * FROM submitted WINDOW w AS (PARTITION BY id ORDER BY submitted_at)
+  QUALIFY row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _PROFILE)}
+)
+SELECT id, submitted_at AS valid_from,
+  lead(submitted_at) OVER (PARTITION BY id ORDER BY submitted_at) AS valid_to, {", ".join(_PROFILE)}
+FROM begun"""
+
 STATEMENTS = {
+    "profile_history": PROFILE_HISTORY,
     "report_request_traffic": REPORT_REQUEST_TRAFFIC,
     "publish_market_rates": PUBLISH_MARKET_RATES,
     "measure_profile_drift": MEASURE_PROFILE_DRIFT,

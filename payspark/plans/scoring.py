@@ -10,6 +10,7 @@ from ..functions.salary import monthly_salary as salary_of
 from ..operators import anchors, quality
 from ..operators.counterfactual import best_single_changes
 from ..operators.features import category_vocabulary, stack_labels
+from ..operators.history import profile_history as history_of
 from ..operators.scoring import as_model_input, score_profiles
 from ..schema import CATEGORICAL_COLUMNS, DEFAULT_SPEC
 from ..session import new_work_dir, read_table
@@ -155,6 +156,11 @@ def keep_appended(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anchors.keep_appended(union_with_anchors(spark, tables_dir))
 
 
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which profile of each programmer held when."""
+    return history_of(profiles(spark, tables_dir))
+
+
 def monthly_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """160 times the hourly rate of each inserted record, unrounded."""
     inserts = read_table(spark, tables_dir, "employment_inserts")

@@ -188,24 +188,30 @@ def insert_training_rows(inserts: DataFrame) -> DataFrame:
     )
 
 
+def fit_with_inserts(usable: DataFrame, inserts: DataFrame, rows_path: str):
+    """Fit one bagged tree on usable CSV rows plus distinct inserted records. Returns the model and its
+    rows, which are written to `rows_path` first."""
+    csv_rows = usable.withColumn(
+        "row_key", F.concat_ws(":", "src_file", F.col("src_line").cast("string"))
+    )
+    inserted = insert_training_rows(inserts.select(*INSERT_SCHEMA.fieldNames()))
+    csv_rows.unionByName(inserted).write.parquet(rows_path)
+    rows = usable.sparkSession.read.parquet(rows_path)
+    weights = fitted_weights(rows, "row_key")
+    return train_forest(rows, [F.col("row_key")], DEFAULT_SPEC, weights=weights), rows
+
+
 def retrain_with_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retrain on usable CSV rows plus distinct inserted records; replace the saved model only
     after the fit succeeds. The model replaced is a copy of the trained one at a path of this job's
     own, so that other jobs keep theirs."""
-    csv_rows = context.usable_rows(spark, tables_dir).withColumn(
-        "row_key", F.concat_ws(":", "src_file", F.col("src_line").cast("string"))
-    )
-    inserts = insert_training_rows(
-        read_table(spark, tables_dir, "employment_inserts").select(*INSERT_SCHEMA.fieldNames())
-    )
     work = new_work_dir(spark, "retrain")
     served, _ = context.salary_model(spark, tables_dir)
     model_path = save_fitted_model(served.model, f"{work}/model", {"split": asdict(served.split)})
-    rows_path = f"{work}/training_rows"
-    csv_rows.unionByName(inserts).write.parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
-    weights = fitted_weights(rows, "row_key")
-    trained = train_forest(rows, [F.col("row_key")], DEFAULT_SPEC, weights=weights)
+    inserts = read_table(spark, tables_dir, "employment_inserts")
+    trained, rows = fit_with_inserts(
+        context.usable_rows(spark, tables_dir), inserts, f"{work}/training_rows"
+    )
     save_fitted_model(trained.model, model_path, {"split": asdict(trained.split)})
     n_inserts = rows.filter(F.col("src_file").isNull()).count()
     return _summary(spark, trained, {"n_inserts": n_inserts}).select(
