@@ -2,14 +2,16 @@
 assigns words to classes, and a text's probability is made of class transitions and of words given
 their class.
 
-Frequent words are clustered one by one. All others are clustered in groups of equal ending, so
-every word of the corpus has a class, and every word keeps its own count.
+The most frequent words and word endings are clustered first, among themselves. Then every word of the
+corpus moves to the class that suits the classes of the words before it best. These counts stay spread
+over the cluster; tasks hold only words that make up a fixed share of all tokens, of which there can
+only be so many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -22,10 +24,14 @@ from pyspark.sql import functions as F
 from .settle import settle
 from .text_batches import flat_bytes, hash_strings, split_words, text_slices
 
-#: Words whose counts every task holds; the counts of all others are joined.
-HELD_WORDS = 150_000
-#: Frequent words and word endings that are clustered, and the classes they are put in.
-CLUSTERED_WORDS, CLUSTERED_ENDINGS, CLASSES = 1000, 300, 40
+CLASSES = 40
+#: One in so many tokens must be the same word for every task to hold its count and class; the counts
+#: and classes of all others are joined.
+HELD_SHARE = 500_000
+#: One in so many tokens must be the same word, or have the same ending, for it to be clustered first.
+FIRST_WORDS, FIRST_ENDINGS = 4000, 1000
+#: How often the words before each word are counted, and how often all words may move each time.
+PASSES, MOVES = 2, 2
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,7 +72,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Units:
-    """What is clustered: unit numbers of frequent words, by hash, and of endings."""
+    """What is clustered first: unit numbers of frequent words, by hash, and of endings."""
 
     words: np.ndarray
     of_word: np.ndarray
@@ -74,33 +80,25 @@ class Units:
     count: int
 
     def number(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        units = self.of_ending[endings]
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            units = np.where(self.words[at] == hashes, self.of_word[at], units)
-        return units
+        return look_up(self.words, self.of_word, hashes, self.of_ending[endings])
 
 
-def choose_units(held: pd.DataFrame, endings: pd.DataFrame) -> tuple[Units, np.ndarray, np.ndarray]:
-    """Units with their tokens and distinct words, from the most frequent words (word, ending, n)
-    and all endings (ending, n, words), each ordered by falling n."""
-    top = held.head(CLUSTERED_WORDS)
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise) -> np.ndarray:
+    """The values of the wanted keys; `keys` are in order."""
+    if not len(keys):
+        return np.broadcast_to(otherwise, wanted.shape)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], otherwise)
+
+
+def choose_units(held: pd.DataFrame, endings: pd.DataFrame, total: int) -> Units:
+    """Units of the held words (word, n), ordered by word, and of all endings (ending, n)."""
+    words = held["word"][held["n"] * FIRST_WORDS >= total].to_numpy(np.int64)
+    own = endings["ending"][endings["n"] * FIRST_ENDINGS >= total].to_numpy(np.int64)
     of_ending = np.zeros(1 << 16, np.int64)  # unit 0: all endings that are not clustered
-    own = endings["ending"].head(CLUSTERED_ENDINGS).to_numpy()
     of_ending[own] = np.arange(1, len(own) + 1)
-    count = 1 + len(own) + len(top)
-    order = np.argsort(top["word"].to_numpy(np.int64))
-    units = Units(
-        top["word"].to_numpy(np.int64)[order], order + 1 + len(own), of_ending, count
-    )
-    tokens, words = (
-        np.bincount(of_ending[endings["ending"]], endings[n], count) for n in ("n", "words")
-    )
-    shared = of_ending[top["ending"]]
-    tokens -= np.bincount(shared, top["n"], count)
-    words -= np.bincount(shared, minlength=count)
-    tokens[1 + len(own) :], words[1 + len(own) :] = top["n"], 1
-    return units, tokens, words
+    first = 1 + len(own)
+    return Units(words, np.arange(first, first + len(words)), of_ending, first + len(words))
 
 
 def count_transitions(docs: DataFrame, units: Units) -> np.ndarray:
@@ -127,9 +125,6 @@ def exchange_classes(counts: np.ndarray, classes: int, sweeps: int = 5) -> np.nd
     """Class of each unit. Units move one by one, frequent ones first, to the class with which the
     classes' bigrams say most about each other, until a sweep moves none."""
 
-    def weigh(n: np.ndarray) -> np.ndarray:
-        return n * np.log(np.maximum(n, 1))
-
     firsts, seconds = counts.sum(axis=1), counts.sum(axis=0)
     order = np.argsort(-firsts, kind="stable")
     chosen = np.empty(len(counts), np.int64)
@@ -164,44 +159,146 @@ def exchange_classes(counts: np.ndarray, classes: int, sweeps: int = 5) -> np.nd
 
 
 @dataclass
-class ClassModel:
-    """Everything a task needs to score texts, but for the counts of rarer words."""
+class History:
+    """The class that a word has for the word after it: its own if tasks hold the word, else that of its
+    ending."""
 
-    units: Units
     held: np.ndarray  # hashes of the held words, in order
-    held_counts: np.ndarray
-    class_of: np.ndarray
-    transition: np.ndarray  # log10 probability of a class (column) after another (row)
-    room: np.ndarray  # log10 of each class's tokens, with one added for each word and the unseen
-
-
-def train_class_model(docs: DataFrame, vocabulary: DataFrame) -> ClassModel:
-    """Cluster the words of (text) rows whose settled counts are given as (word, ending, n)."""
-    held = vocabulary.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
-    endings = (
-        vocabulary.groupBy("ending")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-        .orderBy(F.desc("n"), "ending")
-        .toPandas()
+    of_held: np.ndarray
+    of_ending: np.ndarray
+
+    def classes(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        return look_up(self.held, self.of_held, hashes, self.of_ending[endings])
+
+
+def first_history(docs: DataFrame, vocabulary: DataFrame, total: int) -> History:
+    """Classes of the most frequent words and endings, given all words as (word, ending, n)."""
+    held = vocabulary.where(F.col("n") * HELD_SHARE >= total).toPandas().sort_values("word")
+    endings = vocabulary.groupBy("ending").agg(F.sum("n").alias("n")).toPandas()
+    units = choose_units(held, endings, total)
+    class_of = exchange_classes(count_transitions(docs, units), CLASSES)
+    hashes = held["word"].to_numpy(np.int64)
+    of_held = class_of[units.number(hashes, held["ending"].to_numpy(np.int64))]
+    return History(hashes, of_held, class_of[units.of_ending])
+
+
+def count_contexts(docs: DataFrame, history: History) -> DataFrame:
+    """For every word: its count `n`, the class that `history` gives it, and how often it follows each
+    class, as the lists `before` and `times`."""
+    shared = docs.sparkSession.sparkContext.broadcast(history)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            tokens, hashes, endings, _ = tokens_of(batch["text"])
+            classes = shared.value.classes(hashes, endings)
+            before = np.roll(classes[tokens], 1)
+            pairs, times = np.unique(tokens * CLASSES + before, return_counts=True)
+            words = pairs // CLASSES
+            columns = hashes[words], classes[words], pairs % CLASSES, times
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c.astype(np.int64)) for c in columns], ["word", "class", "before", "times"]
+            )
+
+    found = docs.select("text").mapInArrow(count, "word long, class long, before long, times long")
+    # A word has one row at most for each class and slice of text, so no word fills a partition.
+    return (
+        found.repartition("word")
+        .groupBy("word", "class", "before")
+        .agg(F.sum("times").alias("times"))
+        .groupBy("word", "class")
+        .agg(F.sum("times").alias("n"), F.collect_list("before").alias("before"),
+             F.collect_list("times").alias("times"))
     )
-    units, tokens, words = choose_units(held, endings)
-    counts = count_transitions(docs, units)
-    class_of = exchange_classes(counts, CLASSES)
-    member = np.eye(CLASSES)[class_of]
-    table = member.T @ counts @ member
+
+
+def count_classes(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class (column) follows each other one (row), and the distinct words of each."""
+    pairs = words.select("class", F.explode(F.arrays_zip("before", "times")).alias("pair"))
+    found = pairs.groupBy("class", "pair.before").agg(F.sum("pair.times").alias("n")).toPandas()
+    table = np.zeros((CLASSES, CLASSES))
+    table[found["before"], found["class"]] = found["n"]
+    sizes = words.groupBy("class").count().toPandas()
+    distinct = np.zeros(CLASSES)
+    distinct[sizes["class"]] = sizes["count"]
+    return table, distinct
+
+
+def weigh(n: np.ndarray) -> np.ndarray:
+    return n * np.log(np.maximum(n, 1))
+
+
+def best_classes(
+    own: np.ndarray, n: np.ndarray, bounds: np.ndarray, before: np.ndarray, times: np.ndarray,
+    table: np.ndarray,
+) -> np.ndarray:
+    """For each word the class in which it makes the words of the corpus likeliest, if all others stay.
+    `before` and `times` hold the words' contexts one after the other, cut at `bounds`."""
+    rows, word = np.arange(len(own)), np.repeat(np.arange(len(own)), np.diff(bounds))
+    left = table[before]
+    left[np.arange(len(before)), own[word]] -= times
+    gain = np.add.reduceat(weigh(left + times[:, None]) - weigh(left), bounds[:-1])
+    sums = np.repeat(table.sum(axis=0)[None], len(own), axis=0)
+    sums[rows, own] -= n
+    gain -= weigh(sums + n[:, None]) - weigh(sums)
+    best = gain.argmax(axis=1)
+    return np.where(gain[rows, best] > gain[rows, own] + 1e-6, best, own)
+
+
+def move_words(words: DataFrame, table: np.ndarray) -> DataFrame:
+    """Every word of `count_contexts` in its best class, given the classes' counts."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                before, times = batch["before"], batch["times"]
+                bounds = np.append(0, np.cumsum(pc.list_value_length(before).to_numpy()))
+                chosen = best_classes(
+                    batch["class"].to_numpy(), batch["n"].to_numpy(), bounds,
+                    before.flatten().to_numpy(), times.flatten().to_numpy(), table,
+                )
+                place = batch.schema.get_field_index("class")
+                yield batch.set_column(place, "class", pa.array(chosen))
+
+    return words.mapInArrow(move, words.schema)
+
+
+@dataclass
+class ClassModel:
+    """Everything a task needs to score texts, but for the counts and classes of rarer words."""
+
+    history: History
+    held_counts: np.ndarray
+    held_classes: np.ndarray
+    step: np.ndarray  # log10 of a class's (column) share after another (row), over the class's room
+
+
+def class_steps(table: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    """What a word adds to a text's log10 probability besides its own count, by the class before it and
+    its class. A class has room for its tokens, with one added for each word and one for the unseen."""
     general = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
     backing = 10.0  # transitions seen less often than this lean on the class's general share
     smoothed = (table + backing * general) / (table.sum(axis=1, keepdims=True) + backing)
-    room = np.bincount(class_of, tokens + words, CLASSES) + 1
-    order = np.argsort(held["word"].to_numpy(np.int64))
-    return ClassModel(
-        units,
-        held["word"].to_numpy(np.int64)[order],
-        held["n"].to_numpy(np.int64)[order],
-        class_of,
-        np.log10(smoothed),
-        np.log10(room),
-    )
+    return np.log10(smoothed) - np.log10(table.sum(axis=0) + distinct + 1)
+
+
+def train_class_model(
+    docs: DataFrame, vocabulary: DataFrame, total: int
+) -> tuple[ClassModel, DataFrame]:
+    """Cluster the words of (text) rows, given as settled (word, ending, n) with the sum of n. Returns the
+    model and every word's count and class as (word, n, class)."""
+    history = first_history(docs, vocabulary, total)
+    for last in [False] * (PASSES - 1) + [True]:
+        words = settle(count_contexts(docs, history))
+        for _ in range(MOVES):
+            words = move_words(words, count_classes(words)[0])
+        words = settle(words)
+        held = words.where(F.col("n") * HELD_SHARE >= total).select("word", "n", "class")
+        held = held.toPandas().sort_values("word")
+        classes = held["class"].to_numpy(np.int64)
+        if not last:
+            history = replace(history, of_held=classes)
+    model = ClassModel(history, held["n"].to_numpy(np.int64), classes, class_steps(*count_classes(words)))
+    return model, words.select("word", "n", "class")
 
 
 def score_texts(
@@ -222,21 +319,19 @@ def score_texts(
     learning = chosen.where("learns")
     vocabulary = settle(count_words(learning))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = docs.sparkSession.sparkContext.broadcast(train_class_model(learning, vocabulary))
+    trained, words = train_class_model(learning, vocabulary, total)
+    model = docs.sparkSession.sparkContext.broadcast(trained)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = model.value, TaskContext.get().partitionId() << 33
         for batch in text_slices(batches):
             tokens, hashes, endings, bounds = tokens_of(batch["text"])
-            classes = known.class_of[known.units.number(hashes, endings)]
-            count = np.full(len(hashes), -1)
-            if len(known.held):
-                at = np.minimum(np.searchsorted(known.held, hashes), len(known.held) - 1)
-                count = np.where(known.held[at] == hashes, known.held_counts[at], -1)
-            seen = np.log10(np.maximum(count, 0) + 1)
-            gained = np.add.reduceat(seen[tokens], bounds[:-1])
-            at = classes[tokens]
-            moves = known.transition[np.roll(at, 1), at] - known.room[at]
+            history = known.history.classes(hashes, endings)
+            count = look_up(known.history.held, known.held_counts, hashes, -1)
+            classes = look_up(known.history.held, known.held_classes, hashes, history)
+            gained = np.add.reduceat(np.log10(np.maximum(count, 0) + 1)[tokens], bounds[:-1])
+            before, at = np.roll(history[tokens], 1), classes[tokens]
+            steps = known.step[before, at]
             rare = count[tokens] < 0
             rare_bounds = np.append(0, np.cumsum(rare))[bounds].astype(np.int32)
             rows = len(bounds) - 1
@@ -247,10 +342,11 @@ def score_texts(
                     pa.array(np.diff(bounds)),
                     pa.array(np.diff(bounds) - np.diff(rare_bounds)),
                     pa.array(gained),
-                    pa.array(gained + np.add.reduceat(moves, bounds[:-1])),
+                    pa.array(gained + np.add.reduceat(steps, bounds[:-1])),
                     pa.ListArray.from_arrays(rare_bounds, pa.array(hashes[tokens[rare]])),
+                    pa.ListArray.from_arrays(rare_bounds, pa.array((before * CLASSES + at)[rare])),
                 ],
-                ["row", "id", "n_tokens", "held", "base", "score", "rare"],
+                ["row", "id", "n_tokens", "held", "base", "score", "rare", "taken"],
             )
             row += rows
 
@@ -259,22 +355,27 @@ def score_texts(
         chosen.select("id", "text").mapInArrow(
             score,
             f"row long, id {kind}, n_tokens long, held long, base double, score double, "
-            "rare array<long>",
+            "rare array<long>, taken array<long>",
         )
     )
+    # Rarer words were taken to be unseen, in the class of their ending.
+    steps = F.array(*map(F.lit, trained.step.ravel().tolist()))
+    taken = F.col("token.taken")
+    own = F.get(steps, taken - taken % CLASSES + F.col("class")) - F.get(steps, taken)
     rest = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary.select("word", "n"), "word")
+        scored.select("row", F.explode(F.arrays_zip("rare", "taken")).alias("token"))
+        .join(words, F.col("token.rare") == F.col("word"))
+        .select("row", F.log10(F.col("n") + 1).alias("more"), own.alias("own"))
         .groupBy("row")
-        .agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("found"))
+        .agg(F.sum("more").alias("more"), F.sum("own").alias("own"), F.count("*").alias("found"))
     )
-    more = F.coalesce("more", F.lit(0.0))
+    more, own = F.coalesce("more", F.lit(0.0)), F.coalesce("own", F.lit(0.0))
     room = F.log10(F.lit(float(total + distinct + 1)))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.drop("rare", "taken").join(rest, "row", "left").select(
         F.col("id").alias(doc_id),
         "n_tokens",
         (F.col("held") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + more - F.col("n_tokens") * room).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        (F.col("score") + more + own).alias("score"),
     )

@@ -197,7 +197,9 @@ def test_a_source_full_of_junk_does_not_excuse_it(spark):
     assert [i for i in range(900) if not found[i].kept] == list(range(0, 300, 3))
 
 
-def test_class_model_scores(spark):
+@pytest.mark.parametrize("held_share", [500_000, 50])
+def test_class_model_scores(spark, monkeypatch, held_share):
+    monkeypatch.setattr(class_lm, "HELD_SHARE", held_share)
     texts = odd_texts() + [" ".join(random.Random(s).choices(words(40, 3), k=90)) for s in range(40)]
     learns = F.col("doc_id") % 4 != 0
     found = by_id(class_lm.score_texts(documents(spark, texts), learns))
@@ -214,6 +216,41 @@ def test_class_model_scores(spark):
     assert all(row.train_tokens == 0 for row in nothing)
 
 
+@pytest.mark.parametrize("held_share", [500_000, 50])
+def test_class_model_shares_out_all_probability(spark, monkeypatch, held_share):
+    monkeypatch.setattr(class_lm, "HELD_SHARE", held_share)
+    texts = [" ".join(words(60, seed)) for seed in range(50)]
+    docs = documents(spark, texts)
+    vocabulary = class_lm.settle(class_lm.count_words(docs))
+    total = vocabulary.agg(F.sum("n")).first()[0]
+    model, found = class_lm.train_class_model(docs, vocabulary, total)
+    counts = found.toPandas()
+    assert counts["n"].sum() == total and len(counts) == vocabulary.count()
+    share = np.zeros(class_lm.CLASSES)
+    np.add.at(share, counts["class"], counts["n"] + 1)
+    # After any class, all words and one unseen word of each class add up to certainty.
+    assert (10**model.step @ (share + 1)) == pytest.approx(np.ones(class_lm.CLASSES))
+
+
+def test_words_move_where_they_raise_the_likelihood_most():
+    rng = np.random.default_rng(3)
+    contexts = rng.poisson(1, (30, class_lm.CLASSES)) + np.eye(30, class_lm.CLASSES, dtype=int)
+    own = rng.integers(0, class_lm.CLASSES, 30)
+
+    def likelihood(classes):
+        table = np.zeros((class_lm.CLASSES, class_lm.CLASSES))
+        np.add.at(table.T, classes, contexts)
+        return table, class_lm.weigh(table).sum() - class_lm.weigh(table.sum(axis=0)).sum()
+
+    word, before = np.nonzero(contexts)
+    bounds = np.append(0, np.cumsum(np.bincount(word)))
+    table, now = likelihood(own)
+    chosen = class_lm.best_classes(own, contexts.sum(axis=1), bounds, before, contexts[word, before], table)
+    for place in range(30):
+        moved = [likelihood(np.where(np.arange(30) == place, c, own))[1] for c in range(class_lm.CLASSES)]
+        assert moved[chosen[place]] == pytest.approx(max(moved))
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     kinds = {"aa": "the and of ing tion er", "bb": "der und ung keit ein ch"}
