@@ -8,6 +8,7 @@ label of the nearest decided blocks. Page furniture that names itself is never m
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -49,9 +50,12 @@ FURNITURE_NAMES = re.compile(
     r"comments?|disqus|replies|related|recommend\w*|share|sharing|social|widget|toolbar|"
     r"pagination|contentinfo|complementary|search)(?![a-z0-9])"
 )
+#: Comments and declarations, tags (quotes count after an equals sign only), and where a tag begins that
+#: never ends.
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
+    r"|(<)(?=/?[a-zA-Z])",
     re.DOTALL,
 )
 NAMING = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -72,9 +76,11 @@ class Block:
 
 def page_blocks(html: str) -> list[Block]:
     """Cut a page into blocks at every element that is not inline. Unclosed and stray tags are
-    taken as browsers do in the simple cases: a closing tag also closes what is open inside it."""
+    taken as browsers do in the simple cases: a closing tag also closes what is open inside it, and a
+    tag that never ends hides the rest. Takes time in proportion to the page, however broken it is."""
     blocks: list[Block] = []
     open_tags: list[tuple[str, str, bool]] = []  # name, place, linked
+    open_names: Counter[str] = Counter()
     parts: list[tuple[str, bool]] = []
     place, linked, at = "page", False, 0
 
@@ -89,7 +95,7 @@ def page_blocks(html: str) -> list[Block]:
         tag = TOKENS.search(html, at)
         if place != "hidden":
             parts.append((html[at : tag.start() if tag else len(html)], linked))
-        if not tag:
+        if not tag or tag[4]:
             break
         at = tag.end()
         if not tag[2]:
@@ -100,11 +106,15 @@ def page_blocks(html: str) -> list[Block]:
         elif name == "br":
             parts.append((" ", linked))
         if tag[1]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if depth is not None:
-                if any(entry[1] != place for entry in open_tags[depth:]) or name in MAIN:
+            if open_names[name]:
+                depth = len(open_tags) - 1
+                while open_tags[depth][0] != name:
+                    depth -= 1
+                closed = open_tags[depth:]
+                if name in MAIN or any(entry[1] != place for entry in closed):
                     close_block()
                 del open_tags[depth:]
+                open_names.subtract(entry[0] for entry in closed)
         elif name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -113,6 +123,7 @@ def page_blocks(html: str) -> list[Block]:
             if inner != place:
                 close_block()
             open_tags.append((name, inner, linked or name == "a"))
+            open_names[name] += 1
         place, linked = open_tags[-1][1:] if open_tags else ("page", False)
     close_block()
     return blocks

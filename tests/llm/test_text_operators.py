@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows. All texts are made up for the tests."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -294,6 +295,24 @@ def test_main_text_of_pages():
         assert isinstance(html_text.main_text(odd), str)
 
 
+@pytest.mark.parametrize(
+    "broken",
+    ["<a " * 300_000, "<a " * 300_000 + '="> "', "<div>" * 100_000 + "</p>" * 100_000, "<!" * 300_000,
+     "<a b='" * 100_000, "<p><b>" * 100_000, "</script " * 100_000],
+)
+def test_broken_pages_take_no_longer_than_others(broken):
+    prose = "It is the story of a man who was not at home when they came for him. " * 3
+    began = time.process_time()
+    assert html_text.main_text(f"<p>{prose}</p>{broken}") == prose.strip()
+    assert time.process_time() - began < 20
+
+
+def test_quotes_outside_values_do_not_hide_text():
+    prose = "It is the story of a man who was not at home when they came for him. " * 3
+    page = f"""<p title="5" tall">{prose}</p><p class="a">{prose}</p><a href="/cut"""
+    assert html_text.main_text(page) == f"{prose.strip()}\n{prose.strip()}"
+
+
 def test_main_text_in_other_languages_and_places():
     czech = "Starosta oznámil, že most přes řeku zůstane zavřený až do konce příštího měsíce. " * 2
     menu = "<ul><li><a href='/'>Domů</a><li><a href='/m'>Mapa</a></ul>"
