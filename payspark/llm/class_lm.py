@@ -213,14 +213,25 @@ def count_contexts(docs: DataFrame, history: History) -> DataFrame:
 
 def count_classes(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """How often each class (column) follows each other one (row), and the distinct words of each."""
-    pairs = words.select("class", F.explode(F.arrays_zip("before", "times")).alias("pair"))
-    found = pairs.groupBy("class", "pair.before").agg(F.sum("pair.times").alias("n")).toPandas()
-    table = np.zeros((CLASSES, CLASSES))
-    table[found["before"], found["class"]] = found["n"]
-    sizes = words.groupBy("class").count().toPandas()
-    distinct = np.zeros(CLASSES)
-    distinct[sizes["class"]] = sizes["count"]
-    return table, distinct
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES + 1, CLASSES))  # the last row counts distinct words
+        for batch in batches:
+            own, before = batch["class"].to_numpy(), batch["before"]
+            class_of = np.repeat(own, pc.list_value_length(before).to_numpy())
+            pairs, times = before.flatten().to_numpy() * CLASSES + class_of, batch["times"].flatten()
+            total[:-1] += np.bincount(pairs, times, CLASSES**2).reshape(CLASSES, CLASSES)
+            total[-1] += np.bincount(own, minlength=CLASSES)
+        places = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(places), pa.array(total.ravel()[places].astype(np.int64))], ["place", "n"]
+        )
+
+    found = words.select("class", "before", "times").mapInArrow(count, "place long, n long")
+    found = found.groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros((CLASSES + 1, CLASSES))
+    table.flat[found["place"].to_numpy(np.int64)] = found["n"]
+    return table[:-1], table[-1]
 
 
 def weigh(n: np.ndarray) -> np.ndarray:
@@ -234,12 +245,17 @@ def best_classes(
     """For each word the class in which it makes the words of the corpus likeliest, if all others stay.
     `before` and `times` hold the words' contexts one after the other, cut at `bounds`."""
     rows, word = np.arange(len(own)), np.repeat(np.arange(len(own)), np.diff(bounds))
-    left = table[before]
-    left[np.arange(len(before)), own[word]] -= times
-    gain = np.add.reduceat(weigh(left + times[:, None]) - weigh(left), bounds[:-1])
-    sums = np.repeat(table.sum(axis=0)[None], len(own), axis=0)
-    sums[rows, own] -= n
-    gain -= weigh(sums + n[:, None]) - weigh(sums)
+
+    def gained(counts: np.ndarray, at, added: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """What adding to each class's counts changes, once they are taken from the word's own class."""
+        entries = np.arange(len(added))
+        left, now = counts[at], weigh(counts)[at]
+        left[entries, own] -= added
+        now[entries, own] = weigh(left[entries, own])
+        return weigh(left + added[:, None]) - now
+
+    gain = np.add.reduceat(gained(table, before, times, own[word]), bounds[:-1])
+    gain -= gained(table.sum(axis=0)[None], np.zeros(len(own), np.int64), n, own)
     best = gain.argmax(axis=1)
     return np.where(gain[rows, best] > gain[rows, own] + 1e-6, best, own)
 
