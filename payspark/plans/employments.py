@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import employments as emp
-from ..operators import profiling
+from ..operators import deliveries, profiling
 from ..operators.quality import check_documented_domains as documented_domain_warnings
 from ..operators.quality import annotate_employments, label_rejects
 from ..operators.repair import repair_labels as repaired_rows
@@ -101,6 +101,14 @@ def profile_dataset_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.profile_dataset_approx(cast_columns(spark, tables_dir))
 
 
+def incremental_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dataset's profile after each delivered file. Every file is summed up once; the profiles come
+    from the summaries, which are kept for the deliveries to follow."""
+    summaries = new_work_dir(spark, "delivery-summaries")
+    deliveries.add_deliveries(cast_columns(spark, tables_dir), summaries)
+    return deliveries.profile_deliveries(spark.read.parquet(summaries))
+
+
 def find_one_valued_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, the categorical columns that hold a single label."""
     rows = context.usable_rows(spark, tables_dir, extra=("data_source",))

@@ -471,6 +471,36 @@ SELECT speciality, country, count(*) AS n,
 FROM rates GROUP BY CUBE (speciality, country)
 """
 
+MEASURE_PAY_GAP = f"""
+WITH employment_rows AS (SELECT DISTINCT * FROM main.employment_rows),
+rates AS (SELECT *, CAST(rate_per_hour AS DOUBLE) AS rate FROM ({USABLE_ROWS}) AS u),
+men AS (
+  SELECT country, speciality, experience_years_it, form_of_employment, full_time, avg(rate) AS alike
+  FROM rates WHERE sex = 'M' GROUP BY ALL),
+compared AS (
+  SELECT country, sex, rate, CASE WHEN sex = 'F' THEN alike END AS alike FROM rates
+  LEFT JOIN men USING (country, speciality, experience_years_it, form_of_employment, full_time))
+SELECT country, count(*) FILTER (sex = 'F') AS n_women, count(*) FILTER (sex = 'M') AS n_men,
+  avg(rate) FILTER (sex = 'F') / nullif(avg(rate) FILTER (sex = 'M'), 0) AS raw_ratio,
+  count(alike) AS n_matched, sum(rate) FILTER (alike IS NOT NULL) / nullif(sum(alike), 0) AS like_ratio
+FROM compared GROUP BY ROLLUP (country)
+"""
+
+COMPARE_INSERTS_WITH_PEERS = f"""
+WITH employment_rows AS (SELECT DISTINCT * FROM main.employment_rows),
+peers AS ({USABLE_ROWS}),
+events AS (SELECT event_id, any_value(speciality) AS speciality, any_value(country) AS country,
+    any_value(experience_years_it) AS years, CAST(any_value(rate_per_hour) AS FLOAT) AS rate
+  FROM employment_inserts GROUP BY event_id)
+SELECT event_id, count(p.rate_per_hour) AS n_peers,
+  CASE WHEN isfinite(rate) THEN avg(CAST(p.rate_per_hour < rate AS INTEGER)) END AS share_lower,
+  CASE WHEN isfinite(rate) THEN avg(CAST(p.rate_per_hour > rate AS INTEGER)) END AS share_higher,
+  quantile_disc(CAST(p.rate_per_hour AS DOUBLE), 0.5) AS peer_p50
+FROM events AS e LEFT JOIN peers AS p ON p.speciality = e.speciality AND p.country = e.country
+  AND abs(p.experience_years_it - years) <= 2
+GROUP BY event_id, rate
+"""
+
 _NUMBERS = ["age", "experience_years_it", "team_size"]
 
 
@@ -515,6 +545,8 @@ SELECT id, submitted_at AS valid_from,
 FROM begun"""
 
 STATEMENTS = {
+    "measure_pay_gap": MEASURE_PAY_GAP,
+    "compare_inserts_with_peers": COMPARE_INSERTS_WITH_PEERS,
     "profile_history": PROFILE_HISTORY,
     "report_request_traffic": REPORT_REQUEST_TRAFFIC,
     "publish_market_rates": PUBLISH_MARKET_RATES,

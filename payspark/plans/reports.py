@@ -4,18 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports
+from ..operators import comparison, reports
 from ..operators.employments import dedupe_rows
 from ..operators.quality import annotate_employments, training_rows
 from ..session import read_table
 from . import context
 
 
+def _distinct_usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable rows, those delivered twice only once."""
+    raw = dedupe_rows(context.raw_employments(spark, tables_dir))
+    return training_rows(annotate_employments(raw, context.domains(spark, tables_dir)))
+
+
 def publish_market_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What programmers earn, by speciality and country; rows delivered twice count once."""
-    raw = dedupe_rows(context.raw_employments(spark, tables_dir))
-    usable = training_rows(annotate_employments(raw, context.domains(spark, tables_dir)))
-    return reports.market_rates(usable)
+    return reports.market_rates(_distinct_usable_rows(spark, tables_dir))
+
+
+def measure_pay_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What women earn relative to men per country, overall and where employments are alike."""
+    return comparison.pay_gap(_distinct_usable_rows(spark, tables_dir))
+
+
+def compare_inserts_with_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the rate of each inserted employment compares with what its peers earn."""
+    events = read_table(spark, tables_dir, "employment_inserts").dropDuplicates(["event_id"])
+    return comparison.compare_with_peers(events, _distinct_usable_rows(spark, tables_dir))
 
 
 def measure_profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.salary import monthly_salary as salary_of
 from ..operators import anchors, quality
 from ..operators.counterfactual import best_single_changes
+from ..operators.explanation import explain_predictions as explained
 from ..operators.features import category_vocabulary, stack_labels
 from ..operators.history import profile_history as history_of
 from ..operators.scoring import as_model_input, score_profiles
@@ -84,6 +85,14 @@ def find_best_single_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.join(changes.withColumnRenamed("id", "combination"), "combination").drop("combination")
 
 
+def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each feature of a scored profile raised or lowered its predicted rate."""
+    trained, _ = context.salary_model(spark, tables_dir)
+    features = [*DEFAULT_SPEC.plain, *DEFAULT_SPEC.categorical]
+    scored = as_model_input(_scored(spark, tables_dir)).select("id", "submitted_at", *features)
+    return explained(scored, trained.model).drop(*features)
+
+
 def score_profiles_keep_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score accepted profiles with a model that keeps a slot per training label, so unseen
     labels score (as no slot) instead of being rejected."""

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as feat
-from ..operators.split import employment_key, fitted_weights, train_test_split as keyed_split
+from ..operators.intervals import add_ranges, error_ranges
+from ..operators.selection import choose_settings
+from ..operators.split import employment_key, fitted_weights, subset_of
+from ..operators.split import train_test_split as keyed_split
 from ..operators.training import Split, heldout_error, train_forest
 from ..operators.validation import cross_validate
 from ..schema import DEFAULT_SPEC, INSERT_SCHEMA
@@ -106,6 +109,61 @@ def cross_validate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_validate(rows, employment_key(), f"{work}/predicted")
 
 
+def choose_model_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Try forests of 1 and 20 trees, 5 and 10 levels deep, save the one that errs least on rows it was
+    not fitted to, and report every setting's error. `test_mse` is the chosen model's error on rows that
+    had no part in the choice."""
+    work = new_work_dir(spark, "model-settings")
+    context.write_validated(
+        context.raw_employments(spark, tables_dir), context.domains(spark, tables_dir),
+        f"{work}/validated",
+    )
+    rows = context.read_training_table(spark, f"{work}/validated")
+    choice = choose_settings(rows, employment_key(), [(1, 5), (1, 10), (20, 5), (20, 10)])
+    save_fitted_model(choice.model, f"{work}/model", {"split": asdict(choice.split)})
+    report = [
+        (*pair, mse, pair == choice.settings, choice.test_mse if pair == choice.settings else None)
+        for pair, mse in choice.errors.items()
+    ]
+    return spark.createDataFrame(
+        report, "num_trees int, max_depth int, mse double, chosen boolean, test_mse double"
+    )
+
+
+def rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For employments that the model never saw, the predicted rate and the range that holds nine of ten
+    real rates of the speciality. The same ranges are written for every profile that can be scored.
+
+    A part of the rows fits the model, a second one measures its errors, and the third one is returned.
+    """
+    from .scoring import score_with
+
+    work = new_work_dir(spark, "rate-intervals")
+    context.write_validated(
+        context.raw_employments(spark, tables_dir), context.domains(spark, tables_dir),
+        f"{work}/validated",
+    )
+    rows = context.read_training_table(spark, f"{work}/validated")
+    trained = train_forest(rows, employment_key(), weights=(0.6, 0.4))
+    part = subset_of(employment_key(), (0.6, 0.2, 0.2), ("fit", "measure", "held out"), trained.split.seed)
+    others = rows.withColumn("part", part).where("part <> 'fit'")
+    trained.model.transform(others).select(
+        "src_file", "src_line", "speciality", F.col("rate_per_hour").cast("double").alias("label"),
+        F.col("prediction").alias("predicted"), "part",
+    ).write.partitionBy("part").parquet(f"{work}/predicted")
+    predicted = spark.read.parquet(f"{work}/predicted")
+    measured = predicted.where("part = 'measure'")
+    error_ranges(measured, "speciality").write.parquet(f"{work}/ranges")
+    ranges = spark.read.parquet(f"{work}/ranges")
+
+    profiles = score_with(spark, tables_dir, trained.model).where("status = 'scored'")
+    add_ranges(profiles, ranges, "speciality", "rate_per_hour").select(
+        "id", "submitted_at", "rate_per_hour", "rate_low", "rate_high"
+    ).write.parquet(f"{work}/profiles")
+    held_out = predicted.where("part = 'held out'").drop("part")
+    return add_ranges(held_out, ranges, "speciality", "predicted")
+
+
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable row's subset, 'train' or 'test', 80/20 under seed 1234."""
     rows = context.usable_rows(spark, tables_dir)
