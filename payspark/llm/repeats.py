@@ -21,10 +21,12 @@ from .settle import settle
 from .text_batches import byte_keys, flat_bytes, mix, powers, text_slices
 
 #: Positions worked on at a time.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 FILTER_BITS = 26
 #: Files with more different texts than this are counted window by window instead of sorted.
 MOST_SORTED = 4096
+#: Run texts that a task remembers, so as not to send them again. Forgetting them only costs time.
+REMEMBERED = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -174,15 +176,21 @@ def find_runs(docs: DataFrame, length: int, cores: DataFrame) -> DataFrame:
 
 
 def run_texts(docs: DataFrame, length: int, runs: DataFrame) -> DataFrame:
-    """(core, whole, part) once for each of the given runs, with the bytes that it covers."""
+    """The given runs, unique in (core, whole), with the bytes that each covers as `part`."""
     table = docs.sparkSession.sparkContext.broadcast(key_filter(runs, "whole"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in text_slices(batches):
             data, bounds = flat_bytes(batch["text"])
             for core, whole, first, last in window_runs(data, bounds, length):
                 kept = np.flatnonzero(passes(table.value, whole))
                 kept = kept[np.unique(whole[kept], return_index=True)[1]]
+                hashes = whole[kept].tolist()
+                kept = kept[np.fromiter((h not in sent for h in hashes), bool, len(hashes))]
+                if len(sent) > REMEMBERED:
+                    sent.clear()
+                sent.update(hashes)
                 parts = [
                     data[a:b].tobytes() for a, b in zip(first[kept], last[kept] + length)
                 ]
@@ -196,8 +204,7 @@ def run_texts(docs: DataFrame, length: int, runs: DataFrame) -> DataFrame:
                 )
 
     found = docs.select("text").mapInArrow(cut, "core long, whole long, part binary")
-    wanted = runs.select("core", "whole")
-    return found.join(wanted, ["core", "whole"], "left_semi").dropDuplicates(["core", "whole"])
+    return found.join(runs, ["core", "whole"]).dropDuplicates(["core", "whole"])
 
 
 def refine_buckets(data: np.ndarray, length: int) -> np.ndarray:
@@ -338,8 +345,7 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     texts = runs.groupBy("core", "whole").agg(F.count("*").alias("n"))
     files = texts.groupBy("core").agg(F.count("*").alias("texts"), F.sum("n").alias("runs"))
     texts = settle(texts.join(files.where("runs > 1"), "core"))
-    parts = settle(run_texts(docs, length, texts.where("texts > 1"))
-                   .join(texts.select("core", "whole", "texts"), ["core", "whole"]))
+    parts = settle(run_texts(docs, length, texts.where("texts > 1").select("core", "whole", "texts")))
     sorted_ = sort_files(parts.where(F.col("texts") <= MOST_SORTED), length)
     counted = count_windows(parts.where(F.col("texts") > MOST_SORTED), length)
     some = sorted_.unionByName(counted)
@@ -361,7 +367,7 @@ def remove_repeats(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400
 ) -> DataFrame:
     """Add to each document `removed`, the spans [from, to) of its UTF-8 bytes covered by a string
-    of `length` bytes (at most 2**20) that also starts anywhere else in the corpus, and `kept`,
+    of `length` bytes (at most 2**19) that also starts anywhere else in the corpus, and `kept`,
     the remaining bytes.
 
     Every occurrence is removed, the first one too, and all are judged on the texts as given, not
