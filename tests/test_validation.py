@@ -67,6 +67,13 @@ def test_single_changes_cover_every_scored_profile(spark, sf001):
     assert changes.where("lowest_rate > current_rate or current_rate > best_rate").count() == 0
 
 
+def test_single_changes_are_never_held_on_the_driver(spark, sf001, capsys):
+    """Profiles are small on disk and many times larger in memory, so they are merged, not broadcast."""
+    scoring.find_best_single_change(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") >= 2 and "Broadcast" not in plan
+
+
 def test_retraining_leaves_other_jobs_their_model(spark, sf001):
     training.train_salary_model(spark, sf001)
     before = training.evaluate_heldout_error(spark, sf001).first()
