@@ -79,6 +79,14 @@ def test_partitions_are_those_asked_for(spark, sf001):
     assert train_forest(rows, employment_key(), partitions=3).metrics["partitions"] == 3
 
 
+def test_partitions_of_a_fit_are_bounded(spark, sf001, monkeypatch):
+    from payspark.operators import training as fits
+
+    rows = context.usable_rows(spark, sf001)
+    monkeypatch.setattr(fits, "ROWS_PER_PARTITION", 1)
+    assert rows.count() > fits.MOST_PARTITIONS == fits.training_partitions(rows)
+
+
 def test_no_usable_rows_is_an_error(spark, sf001):
     from payspark.errors import EmptyTrainingSetError
     from payspark.operators.training import train_forest
