@@ -16,7 +16,7 @@ from ..operators.domains import Domains
 from ..operators.quality import TRAINING_COLUMNS, annotate_employments, training_rows
 from ..operators.split import employment_key
 from ..operators.training import TrainedModel, train_forest
-from ..session import new_work_dir, read_table, table_path
+from ..session import new_work_dir, read_table, table_path, write_parted
 from ..sources.models import save_model
 
 _lock = threading.Lock()
@@ -42,7 +42,7 @@ def write_validated(raw: DataFrame, labels: Domains, out_dir: str) -> None:
     """Validate raw rows once and write them, partitioned by `usable`, in one pass: the usable ones
     are the training table, the others with their errors the quarantine. Reading the table back
     cuts the lineage of the casts and checks before the many passes of a fit."""
-    annotate_employments(raw, labels).write.partitionBy("usable").parquet(out_dir)
+    write_parted(annotate_employments(raw, labels), "usable", out_dir)
 
 
 def read_training_table(spark: SparkSession, out_dir: str, columns=TRAINING_COLUMNS) -> DataFrame:

@@ -87,6 +87,27 @@ def test_partitions_of_a_fit_are_bounded(spark, sf001, monkeypatch):
     assert rows.count() > fits.MOST_PARTITIONS == fits.training_partitions(rows)
 
 
+def test_parted_tables_are_written_without_sorting(spark, scratch, monkeypatch):
+    """Spark sorts each task's rows by the parting column unless it may keep several files open."""
+    from pyspark.sql import DataFrameWriter
+
+    from payspark.session import write_parted
+
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(key)))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get(key, None)
+    rows = spark.range(100).withColumn("even", F.col("id") % 2 == 0)
+    write_parted(rows, "even", f"{scratch}/rows")
+    assert seen == [8] and spark.conf.get(key, None) == before
+    found = spark.read.parquet(f"{scratch}/rows").select("id", F.col("even").cast("boolean"))
+    assert found.exceptAll(rows).count() == 0 and found.count() == 100
+
+
 def test_no_usable_rows_is_an_error(spark, sf001):
     from payspark.errors import EmptyTrainingSetError
     from payspark.operators.training import train_forest
