@@ -14,7 +14,7 @@ from ..operators.features import category_vocabulary, stack_labels
 from ..operators.history import profile_history as history_of
 from ..operators.scoring import as_model_input, score_profiles
 from ..schema import CATEGORICAL_COLUMNS, DEFAULT_SPEC
-from ..session import new_work_dir, read_table
+from ..session import new_work_dir, read_table, write_parted
 from ..sources.models import load_model as load_saved_model
 from . import context
 
@@ -37,11 +37,10 @@ def score_profiles_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, path = context.salary_model(spark, tables_dir)
     model = load_saved_model(path)
     out = new_work_dir(spark, "scored-profiles")
-    (
-        score_with(spark, tables_dir, model)
-        .select("id", "submitted_at", "status", "errors", "rate_per_hour", "salary_monthly")
-        .write.partitionBy("status").parquet(out)
+    scored = score_with(spark, tables_dir, model).select(
+        "id", "submitted_at", "status", "errors", "rate_per_hour", "salary_monthly"
     )
+    write_parted(scored, "status", out)
     return spark.read.parquet(out).select(
         "id", "submitted_at", "status", "errors", "rate_per_hour", "salary_monthly"
     )
@@ -136,9 +135,8 @@ def check_enum_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted or rejected, per profile; written apart in one pass and returned."""
     out = new_work_dir(spark, "profile-split")
-    quality.split_rejects(
-        profiles(spark, tables_dir), context.domains(spark, tables_dir)
-    ).write.partitionBy("accepted").parquet(out)
+    split = quality.split_rejects(profiles(spark, tables_dir), context.domains(spark, tables_dir))
+    write_parted(split, "accepted", out)
     return spark.read.parquet(out).select(
         "id", "submitted_at", F.col("accepted").cast("boolean").alias("accepted"), "errors"
     )

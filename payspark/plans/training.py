@@ -18,7 +18,7 @@ from ..schema import DEFAULT_SPEC, INSERT_SCHEMA
 from ..functions.casting import boolean_text
 from ..operators.domains import Domains
 from ..operators.quality import FEATURE_COLUMNS, TRAINING_COLUMNS
-from ..session import new_work_dir, read_table
+from ..session import new_work_dir, read_table, write_parted
 from ..sources.csv import read_employment_text
 from ..sources.models import describe_model
 from ..sources.models import load_model as load_saved_model
@@ -147,10 +147,11 @@ def rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = train_forest(rows, employment_key(), weights=(0.6, 0.4))
     part = subset_of(employment_key(), (0.6, 0.2, 0.2), ("fit", "measure", "held out"), trained.split.seed)
     others = rows.withColumn("part", part).where("part <> 'fit'")
-    trained.model.transform(others).select(
+    scored = trained.model.transform(others).select(
         "src_file", "src_line", "speciality", F.col("rate_per_hour").cast("double").alias("label"),
         F.col("prediction").alias("predicted"), "part",
-    ).write.partitionBy("part").parquet(f"{work}/predicted")
+    )
+    write_parted(scored, "part", f"{work}/predicted")
     predicted = spark.read.parquet(f"{work}/predicted")
     measured = predicted.where("part = 'measure'")
     error_ranges(measured, "speciality").write.parquet(f"{work}/ranges")
