@@ -61,9 +61,19 @@ def fill_missing_numeric(df: DataFrame, columns=INT_COLUMNS + (LABEL_COLUMN,)) -
     return df.withColumns(fills)
 
 
+#: Rows of a partition in which copies are looked for.
+ROWS_PER_PARTITION = 50_000
+
+
 def dedupe_rows(df: DataFrame) -> DataFrame:
-    """One copy of each distinct row, comparing every column (NULL equals NULL)."""
-    return df.dropDuplicates()
+    """One copy of each distinct row, comparing every column (NULL equals NULL).
+
+    Rows are dealt by content into partitions whose number grows with the table. Looking for copies in
+    each split first would keep nearly all of its rows in memory, and a split of compressed files holds
+    millions.
+    """
+    partitions = max(1, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, *[F.col(c) for c in df.columns]).dropDuplicates()
 
 
 def normalize_boolean_text(df: DataFrame, column: str = "education_towards_it",

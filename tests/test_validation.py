@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from payspark.operators import employments
 from payspark.operators.counterfactual import best_single_changes
 from payspark.operators.domains import Domains
 from payspark.operators.training import train_forest
@@ -67,6 +68,14 @@ def test_single_changes_cover_every_scored_profile(spark, sf001):
     assert changes.where("lowest_rate > current_rate or current_rate > best_rate").count() == 0
 
 
+def test_copies_are_looked_for_in_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr(employments, "ROWS_PER_PARTITION", 10)
+    rows = spark.range(50).select((F.col("id") % 30).alias("n"), F.when(F.col("id") % 30 > 4, "x").alias("text"))
+    distinct = employments.dedupe_rows(rows)
+    assert distinct.rdd.getNumPartitions() == 5
+    assert sorted(r.n for r in distinct.collect()) == list(range(30))
+
+
 def test_single_changes_are_never_held_on_the_driver(spark, sf001, capsys):
     """Profiles are small on disk and many times larger in memory, so they are merged, not broadcast."""
     scoring.find_best_single_change(spark, sf001).explain()
