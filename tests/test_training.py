@@ -87,6 +87,15 @@ def test_partitions_of_a_fit_are_bounded(spark, sf001, monkeypatch):
     assert rows.count() > fits.MOST_PARTITIONS == fits.training_partitions(rows)
 
 
+def test_rows_are_validated_once_for_all_models(spark, sf001, monkeypatch):
+    training.train_salary_model(spark, sf001)
+    monkeypatch.setattr(context, "annotate_employments", None)
+    rows = training.fit_unbagged_tree(spark, sf001)
+    held_out = training.evaluate_heldout_error(spark, sf001).first()
+    assert 0 < held_out.n < rows.count()
+    assert training.retrain_with_inserts(spark, sf001).first().n_rows > rows.count()
+
+
 def test_parted_tables_are_written_without_sorting(spark, scratch, monkeypatch):
     """Spark sorts each task's rows by the parting column unless it may keep several files open."""
     from pyspark.sql import DataFrameWriter
