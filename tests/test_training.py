@@ -157,3 +157,15 @@ def test_a_failed_save_keeps_the_model_in_use(spark, scratch):
     assert load_model(path).stages[0].getOutputCol() == "first"
     save_model(PipelineModel([first.copy().setOutputCol("second")]), path)
     assert load_model(path).stages[0].getOutputCol() == "second"
+
+
+def test_rows_of_large_tables_are_dealt_evenly_without_sorting_them(spark, monkeypatch):
+    from payspark.operators import training as fits
+
+    monkeypatch.setattr(fits, "MOST_PARTITIONS", 4)
+    with fits.dealt(spark.range(0, 4000, 1, 1).selectExpr("id", "id % 7 as other"), 4) as rows:
+        parts = rows.rdd.map(lambda row: row.id).glom().collect()
+    assert sorted(sum(parts, [])) == list(range(4000))
+    assert [len(part) for part in parts] == [1000] * 4
+    assert all(part == sorted(part) for part in parts)
+    assert spark.conf.get("spark.sql.execution.sortBeforeRepartition") == "true"
