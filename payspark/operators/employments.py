@@ -61,18 +61,22 @@ def fill_missing_numeric(df: DataFrame, columns=INT_COLUMNS + (LABEL_COLUMN,)) -
     return df.withColumns(fills)
 
 
-#: Rows of a partition in which copies are looked for.
+#: Rows of a partition in which copies are looked for, as long as MOST_PARTITIONS hold the table.
 ROWS_PER_PARTITION = 50_000
 
+#: Up to this number, Spark deals rows straight into files; for more, each task first gathers its whole
+#: split in memory, and spills what does not fit.
+MOST_PARTITIONS = 200
+
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row, comparing every column (NULL equals NULL).
 
-    Rows are dealt by content into partitions whose number grows with the table. Looking for copies in
+    Rows are dealt by content into partitions, more for a larger table up to a bound. Looking for copies in
     each split first would keep nearly all of its rows in memory, and a split of compressed files holds
     millions.
     """
-    partitions = max(1, -(-df.count() // ROWS_PER_PARTITION))
+    partitions = min(MOST_PARTITIONS, max(1, -(-df.count() // ROWS_PER_PARTITION)))
     return df.repartition(partitions, *[F.col(c) for c in df.columns]).dropDuplicates()
 
 

@@ -126,3 +126,11 @@ def test_too_many_labels_are_refused(spark, sf001, monkeypatch):
     monkeypatch.setattr(fits, "MOST_LABELS", 5)
     with pytest.raises(LookupTooLargeError):
         train_forest(context.usable_rows(spark, sf001), ["src_file", "src_line"])
+
+
+def test_partitions_searched_for_copies_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(employments, "ROWS_PER_PARTITION", 1)
+    rows = spark.range(300).selectExpr("id % 250 as a", "id % 250 % 7 as b")
+    distinct = employments.dedupe_rows(rows)
+    assert distinct.rdd.getNumPartitions() == employments.MOST_PARTITIONS == 200
+    assert sorted(row.a for row in distinct.collect()) == list(range(250))
