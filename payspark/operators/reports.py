@@ -11,16 +11,35 @@ from ..schema import DEFAULT_SPEC, FeatureSpec
 def market_rates(employments: DataFrame) -> DataFrame:
     """Quartiles of the hourly rate by speciality and country, for each of the two alone (the other
     NULL) and overall. A quartile is a rate that occurs: the smallest one that a quarter, half or
-    three quarters of the group do not exceed."""
-    rates = employments.select(
-        "speciality", "country", F.col("rate_per_hour").cast("double").alias("rate")
-    )
+    three quarters of the group do not exceed.
+
+    Rows are reduced to counts of each rate first. A task then holds different rates, not employments."""
+    places = ["speciality", "country"]
+    rate = F.col("rate_per_hour").cast("double").alias("rate")
+    counted = employments.groupBy(*places, rate).agg(F.count("*").alias("n"))
+    # A missing label and the total over all labels are both NULL; two flags tell them apart.
+    both = F.array(F.lit(False), F.lit(True))
+    each = counted.select("*", F.explode(both).alias("all_specialities"))
+    each = each.select("*", F.explode(both).alias("all_countries"))
+    group = [*places, "all_specialities", "all_countries"]
+    rates = each.withColumns({
+        "speciality": F.when(~F.col("all_specialities"), F.col("speciality")),
+        "country": F.when(~F.col("all_countries"), F.col("country")),
+    }).groupBy(*group, "rate").agg(F.sum("n").alias("n"))
+
+    whole = Window.partitionBy(*group)
+    known = F.when(F.col("rate").isNotNull(), F.col("n"))
+    placed = rates.withColumns({
+        "up_to": F.sum(known).over(whole.orderBy("rate")), "known": F.sum(known).over(whole),
+    })
     quartiles = [
-        F.expr(f"percentile_disc({share / 100}) WITHIN GROUP (ORDER BY rate)").alias(f"rate_p{share}")
-        for share in (25, 50, 75)
+        F.min(F.when(4 * F.col("up_to") >= quarter * F.col("known"), F.col("rate"))).alias(f"rate_p{25 * quarter}")
+        for quarter in (1, 2, 3)
     ]
-    grouped = rates.cube("speciality", "country").agg(F.count("*").alias("n"), *quartiles)
-    return grouped.withColumn("salary_p50", 160 * F.col("rate_p50"))
+    grouped = placed.groupBy(*group).agg(F.sum("n").alias("n"), *quartiles)
+    return grouped.select(
+        *places, "n", "rate_p25", "rate_p50", "rate_p75", (160 * F.col("rate_p50")).alias("salary_p50")
+    )
 
 
 def feature_drift(training: DataFrame, scored: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import comparison, reports
 from ..operators.employments import dedupe_rows
-from ..operators.quality import annotate_employments, training_rows
-from ..session import read_table
+from ..session import new_work_dir, read_table
 from . import context
 
 
 def _distinct_usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usable rows, those delivered twice only once."""
+    """Usable rows, those delivered twice only once. They are written first: Spark would otherwise check
+    every row before it looks for copies, and again after that."""
     raw = dedupe_rows(context.raw_employments(spark, tables_dir))
-    return training_rows(annotate_employments(raw, context.domains(spark, tables_dir)))
+    path = new_work_dir(spark, "distinct-employments")
+    context.write_validated(raw, context.domains(spark, tables_dir), path)
+    return context.read_training_table(spark, path)
 
 
 def publish_market_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

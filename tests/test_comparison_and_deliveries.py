@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from payspark.operators.comparison import compare_with_peers, pay_gap
 from payspark.operators.deliveries import add_deliveries, profile_deliveries
+from payspark.operators.reports import market_rates
 from payspark.plans import employments
 from payspark.schema import MODEL_COLUMNS
 
@@ -80,3 +81,19 @@ def test_a_delivery_without_numbers_has_no_median(spark, sf001, scratch):
     add_deliveries(typed, f"{scratch}/summaries")
     ages = profile_deliveries(spark.read.parquet(f"{scratch}/summaries")).where("column = 'age'").collect()
     assert ages and all(r.p50 is None and r.n_distinct == 0 and r.n_null == r.n_rows for r in ages)
+
+
+def test_market_rates_hold_counts_of_rates_instead_of_employments(spark):
+    """Missing labels form groups of their own beside the totals, and missing rates only count."""
+    rows = [("web", "Poland", 10.0), ("web", "Poland", 10.0), ("web", "Poland", 30.0), ("web", None, 40.0),
+            ("web", "Spain", None)]
+    frame = spark.createDataFrame(rows, "speciality string, country string, rate_per_hour double")
+    rates = market_rates(frame)
+    assert "percentile" not in rates._jdf.queryExecution().optimizedPlan().toString()
+    overall = (5, 10.0, 10.0, 30.0, 1600.0)
+    none, poland, spain = (1, 40.0, 40.0, 40.0, 6400.0), (3, 10.0, 10.0, 30.0, 1600.0), (1, None, None, None, None)
+    expected = [
+        *[(speciality, *pair) for speciality in ("web", None)
+          for pair in [(None, *overall), (None, *none), ("Poland", *poland), ("Spain", *spain)]],
+    ]
+    assert sorted(map(tuple, rates.collect()), key=repr) == sorted(expected, key=repr)
