@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,21 @@ def test_token_files_give_back_every_id(spark, scratch, monkeypatch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_words_of_letters_are_encoded_together(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    reference = tokenizers.Tokenizer.from_file(VOCABULARY)
+    encoder = token_files.WordEncoder(VOCABULARY)
+    sent, encode = [], encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda texts: sent.extend(texts) or encode(texts))
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdEFGéßÉñЖй", k=8)) + rng.choice(["", ".", "###"]) for _ in range(2000)]
+    texts = [" ".join(words), "İ. İ ſ, ǰ! J̌. क़. ΟΔΟΣ; . .. a . b", ""]
+    ids, bounds = token_files.encode_texts(pa.array(texts), encoder, 2)
+    for text, first, last in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[first:last].tolist() == reference.encode(text, add_special_tokens=False).ids + [2]
+    assert len(sent) < 50
+
+
 def brute_force_divergence(rows, most_terms):
     used, holds = defaultdict(Counter), defaultdict(Counter)
     for text, lang, source in rows:
