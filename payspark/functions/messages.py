@@ -17,6 +17,12 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
+def any_true(checks: Iterable[tuple[Column, str]]) -> Column:
+    """Whether any condition is true, that is, whether `message_list` has something to say."""
+    known = [F.coalesce(condition, F.lit(False)) for condition, _ in checks]
+    return reduce(lambda a, b: a | b, known, F.lit(False))
+
+
 def message_list(checks: Iterable[tuple[Column, str]]) -> Column:
     """Sorted (by code point), distinct messages whose condition is true; an empty array if none.
 
@@ -27,8 +33,7 @@ def message_list(checks: Iterable[tuple[Column, str]]) -> Column:
     if not checks:
         return _empty()
     parts = [F.when(cond, F.array(F.lit(text))).otherwise(_empty()) for cond, text in checks]
-    flagged = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for cond, _ in checks])
-    return F.when(flagged, F.sort_array(F.array_distinct(F.concat(*parts)))).otherwise(_empty())
+    return F.when(any_true(checks), F.sort_array(F.array_distinct(F.concat(*parts)))).otherwise(_empty())
 
 
 def union_messages(*lists: Column) -> Column:

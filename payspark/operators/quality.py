@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.casting import boolean_text, lenient_cast
-from ..functions.messages import message_list, union_messages
+from ..functions.messages import any_true, message_list, union_messages
 from ..schema import (
     CATEGORICAL_COLUMNS,
     DOCUMENTED_FREE_COLUMNS,
@@ -86,14 +86,15 @@ def annotate_employments(raw: DataFrame, domains: Domains) -> DataFrame:
         if c in typed:
             checks.append((F.col(c).isNotNull() & ~domains.contains(c, F.col(c)), f"{c}:label"))
 
-    errors = message_list(checks)
     out = {c: typed[c] for c in names}
     return raw.select(
         *[v.alias(c) for c, v in out.items()],
         education.alias("_education_text"),
-        errors.alias("errors"),
+        message_list(checks).alias("errors"),
         domain_warnings(typed, domains).alias("warnings"),
-    ).withColumn("usable", F.size("errors") == 0)
+        # From the conditions: asking the list for its size would build it a second time.
+        (~any_true(checks)).alias("usable"),
+    )
 
 
 def validate_employments(raw: DataFrame, domains: Domains) -> DataFrame:

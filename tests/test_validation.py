@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from payspark.functions.messages import any_true, message_list
 from payspark.operators import employments
 from payspark.operators.counterfactual import best_single_changes
 from payspark.operators.domains import Domains
@@ -134,3 +135,13 @@ def test_partitions_searched_for_copies_are_bounded(spark, monkeypatch):
     distinct = employments.dedupe_rows(rows)
     assert distinct.rdd.getNumPartitions() == employments.MOST_PARTITIONS == 200
     assert sorted(row.a for row in distinct.collect()) == list(range(250))
+
+
+def test_a_row_is_flagged_if_it_has_messages(spark):
+    rows = [(a, b) for a in (True, False, None) for b in (True, False, None)]
+    checks = [(F.col("a"), "a:wrong"), (F.col("b"), "b:wrong")]
+    found = spark.createDataFrame(rows, "a boolean, b boolean").select(
+        any_true(checks).alias("flagged"), message_list(checks).alias("messages")
+    )
+    assert [row.flagged for row in found.collect()] == [True in row for row in rows]
+    assert all(row.flagged == bool(row.messages) for row in found.collect())
