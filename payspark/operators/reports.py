Profile drift: count the values of both tables once

Symptom: measure_profile_drift validated all employment rows three times, which made up most of its CPU time.
Evidence: the plan scanned both tables once each for missing values, labels and numbers, because filters on the counts were moved in front of the counting; 10.7 million rows were read where the tables hold 3.56 million.
Fix: the counts are no longer filtered. Conditions inside the sums tell labels, numbers and missing values apart, so one count per value serves all of them.
Effect: at 1 GB of input CPU 1320 -> 514 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.24 GB, longest task 45 -> 38 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 6428 -> 2339 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 1.42 GB, longest task 92 -> 63 s, peak JVM execution memory of a task 102 -> 101 MB; with hot keys, at 1 GB of input CPU 1190 -> 509 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.24 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -48,6 +48,9 @@ def feature_drift(training: DataFrame, scored: DataFrame, spec: FeatureSpec = DE
 
     Labels and flags: half the summed differences between the shares of each value. Numbers: the
     largest difference between the shares of rows up to a value. NULL if a side has no values.
+
+    Both tables are read once. Everything after that works on one row per different value. It is not
+    filtered, as Spark would move a filter in front of the counting and count again for it.
     """
     columns = [*spec.categorical, *spec.flags, *spec.numeric]
 
@@ -59,18 +62,23 @@ def feature_drift(training: DataFrame, scored: DataFrame, spec: FeatureSpec = DE
     counts = stacked(training, 1).unionByName(stacked(scored, 0)).groupBy("column", "value").agg(
         F.sum("t").alias("t"), F.sum("s").alias("s")
     )
-    present = counts.filter(F.col("value").isNotNull())
-    totals = present.groupBy("column").agg(F.sum("t").alias("all_t"), F.sum("s").alias("all_s"))
-    shares = present.join(totals, "column")
-    apart = F.abs(F.try_divide("t", "all_t") - F.try_divide("s", "all_s"))
+    value = F.col("value")
+    present = {side: F.when(value.isNotNull(), F.col(side)) for side in ("t", "s")}
+    totals = counts.groupBy("column").agg(
+        F.sum(present["t"]).alias("all_t"), F.sum(present["s"]).alias("all_s")
+    )
     is_number = F.col("column").isin(*spec.numeric)
-    labels = shares.filter(~is_number).groupBy("column").agg((F.sum(apart) / 2).alias("drift"))
-    upwards = Window.partitionBy("column").orderBy(F.col("value").cast("long"))
-    reached = shares.filter(is_number).withColumns(
-        {"t": F.sum("t").over(upwards), "s": F.sum("s").over(upwards)}
+    # Numbers add up from the smallest one; every label stands alone.
+    upwards = Window.partitionBy("column", F.when(~is_number, value)).orderBy(
+        F.when(is_number, value.cast("long"))
+    )
+    reached = counts.join(totals, "column").withColumns(
+        {f"{side}_reached": F.sum(n).over(upwards) for side, n in present.items()}
     )
-    numbers = reached.groupBy("column").agg(F.max(apart).alias("drift"))
-    missing = counts.groupBy("column").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("s")).otherwise(0)).alias("n_missing")
+    apart = F.when(value.isNotNull(), F.abs(
+        F.try_divide("t_reached", "all_t") - F.try_divide("s_reached", "all_s")
+    ))
+    return reached.groupBy("column").agg(
+        F.sum(F.when(value.isNull(), F.col("s")).otherwise(0)).alias("n_missing"),
+        F.when(is_number, F.max(apart)).otherwise(F.sum(apart) / 2).alias("drift"),
     )
-    return missing.join(labels.unionByName(numbers), "column", "left")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from payspark.operators.comparison import compare_with_peers, pay_gap
 from payspark.operators.deliveries import add_deliveries, profile_deliveries
-from payspark.operators.reports import market_rates
+from payspark.operators.reports import feature_drift, market_rates
 from payspark.plans import employments
-from payspark.schema import MODEL_COLUMNS
+from payspark.schema import MODEL_COLUMNS, FeatureSpec
+from payspark.session import settings
 
 PEER = "speciality string, country string, experience_years_it int, rate_per_hour double"
 
@@ -97,3 +98,26 @@ def test_market_rates_hold_counts_of_rates_instead_of_employments(spark):
           for pair in [(None, *overall), (None, *none), ("Poland", *poland), ("Spain", *spain)]],
     ]
     assert sorted(map(tuple, rates.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_drift_counts_the_values_of_each_table_once(spark):
+    """Missing values only count as missing, and a side without values has no drift."""
+    spec = FeatureSpec(numeric=("age", "team_size"), flags=("insurance",), categorical=("country",))
+    schema = "age int, team_size int, insurance boolean, country string"
+    training = spark.createDataFrame(
+        [(9, 1, True, "Poland"), (10, 1, True, "Poland"), (30, 2, False, " Poland"), (30, None, None, None)], schema
+    )
+    scored = spark.createDataFrame(
+        [(10, None, True, "Poland"), (10, None, True, "Spain"), (None, None, None, None)], schema
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        drift = feature_drift(training, scored, spec)
+        plan = drift._jdf.queryExecution().executedPlan().toString().split("\n\n")[0]
+        assert plan.count("Expand") == 2
+        found = {r.column: (r.n_missing, r.drift) for r in drift.collect()}
+    assert found == {
+        "age": (1, 0.5), "team_size": (3, None), "insurance": (1, pytest.approx(1 / 3)),
+        "country": (1, pytest.approx(0.5)),
+    }
+    nothing = {r.column: (r.n_missing, r.drift) for r in feature_drift(training.limit(0), scored, spec).collect()}
+    assert nothing == {"age": (1, None), "team_size": (3, None), "insurance": (1, None), "country": (1, None)}
